@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailstar.operators import clean as clean_ops
-from retailstar.plans import audits, reports
+from retailstar.operators import features
+from retailstar.plans import audits, propensity, reports
 from retailstar.plans.star_model import SalesStar
 from retailstar.sources import erp
 
@@ -193,3 +194,62 @@ def late_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.name_parse_failures(_star(spark, data_dir))
+
+
+# Customer features and propensity -------------------------------------------
+
+
+def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return propensity.customer_features(_star(spark, data_dir))
+
+
+def customer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return propensity.customer_labels(_star(spark, data_dir))
+
+
+def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return propensity.scaled_features(_star(spark, data_dir))
+
+
+def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return propensity.PropensityWorkspace.create(spark, _star(spark, data_dir)).split_balance()
+
+
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return propensity.PropensityWorkspace.create(spark, _star(spark, data_dir)).model_leaderboard()
+
+
+def purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return propensity.PropensityWorkspace.create(spark, _star(spark, data_dir)).purchase_scores()
+
+
+def top_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return propensity.top_prospects(purchase_scores(spark, data_dir))
+
+
+def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return propensity.score_deciles(purchase_scores(spark, data_dir))
+
+
+def forward_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = _star(spark, data_dir)
+    return features.forward_labels(star.fact, star.dim_calendar)
+
+
+def forward_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return propensity.forward_propensity(spark, _star(spark, data_dir))
+
+
+def customer_category_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = _star(spark, data_dir)
+    return features.customer_category_preferences(star.fact, star.dim_product)
+
+
+def customer_purchase_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = _star(spark, data_dir)
+    return features.customer_purchase_trend(star.fact, star.dim_calendar)
+
+
+def customer_weekday_preference(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = _star(spark, data_dir)
+    return features.customer_weekday_preference(star.fact, star.dim_calendar)
