@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailstar.operators import clean as clean_ops
 from retailstar.operators import features
-from retailstar.plans import audits, propensity, reports
+from retailstar.plans import audits, propensity, replay, reports
 from retailstar.plans.star_model import SalesStar
 from retailstar.sources import erp
+from retailstar.sources.storage import new_workspace
 
 
 def _star(spark: SparkSession, data_dir: str) -> SalesStar:
@@ -253,3 +254,36 @@ def customer_purchase_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_weekday_preference(spark: SparkSession, data_dir: str) -> DataFrame:
     star = _star(spark, data_dir)
     return features.customer_weekday_preference(star.fact, star.dim_calendar)
+
+
+# Run replay -------------------------------------------------------------------
+
+
+def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the run log into a raw table and report what each completed run appended."""
+    rows, files, runs = (erp.read_sale_rows(spark, data_dir), erp.read_drop_files(spark, data_dir), erp.read_refresh_runs(spark, data_dir))
+    raw_path = f"{new_workspace(spark, 'ingest_restart')}/raw_sales"
+    replay.replay_into_raw(rows, runs, files, raw_path)
+    appended = spark.read.parquet(raw_path)
+    return replay.run_commit_summary(runs, files, replay.lines_per_file(appended))
+
+
+def monthly_revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each sale month's revenue was restated by later completed runs."""
+    files, runs = erp.read_drop_files(spark, data_dir), erp.read_refresh_runs(spark, data_dir)
+    return replay.monthly_restatements(runs, files, _star(spark, data_dir).clean)
+
+
+# Approximate reports ----------------------------------------------------------
+
+
+def approx_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_customers_by_month(_star(spark, data_dir))
+
+
+def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_ticket_quantiles(_star(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_top_products(_star(spark, data_dir))

@@ -309,3 +309,60 @@ def unmatched_fact_keys(star: SalesStar) -> DataFrame:
 def fact_preview(star: SalesStar, n: int = 20) -> DataFrame:
     """A few fact lines, in no particular order, for a quick look."""
     return star.fact.limit(n)
+
+
+# Approximate reports ----------------------------------------------------------
+
+
+def approx_customers_by_month(star: SalesStar, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct buying customers per calendar month, from mergeable HLL sketches.
+
+    One sketch per sale date is built on the map side, the dates join the small
+    calendar, and the sketches of a month are unioned; no line-level join or
+    shuffle of customer keys happens. ``lg_config_k`` = 14 gives about 0.8%
+    relative standard error, well within 5%, and an empty sketch estimates 0.
+    """
+    per_day = star.fact.groupBy("sk_data").agg(F.hll_sketch_agg("sk_cliente", lg_config_k).alias("_sketch"))
+    dated = per_day.join(star.dim_calendar.select("sk_data", "ano", "mes"), "sk_data")
+    return (
+        dated.groupBy("ano", "mes")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("_sketch", True)).cast("bigint").alias("clientes_aprox"))
+        .orderBy("ano", "mes")
+    )
+
+
+def approx_ticket_quantiles(star: SalesStar, accuracy: int = 10000) -> DataFrame:
+    """Estimated median and 90th percentile of line revenue per category (Greenwald-Khanna summaries).
+
+    The rank error is at most 1/accuracy of the category's line count.
+    """
+    lines = star.fact.where(F.col("receita").isNotNull()).select("sk_produto", "receita")
+    named = lines.join(star.dim_product.select("sk_produto", "categoria"), "sk_produto")
+    q = F.percentile_approx("receita", [0.5, 0.9], accuracy)
+    return (
+        named.groupBy("categoria")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("linhas"), q.alias("_q"))
+        .select(
+            "categoria",
+            "linhas",
+            F.col("_q")[0].cast("decimal(10,2)").alias("receita_p50"),
+            F.col("_q")[1].cast("decimal(10,2)").alias("receita_p90"),
+        )
+        .orderBy("categoria")
+    )
+
+
+def approx_top_products(star: SalesStar, min_share: float = 0.01) -> DataFrame:
+    """Product names holding at least ``min_share`` of all joined sale lines, with line counts.
+
+    Line counts are combined per product key on the map side, so the shuffle
+    carries one row per key and task; the counts returned are exact, which is
+    within any stated error.
+    """
+    t = _by_product_name(star).select("produto", "linhas")
+    total = t.agg(F.sum("linhas")).scalar()
+    return (
+        t.where(F.col("linhas") >= total * F.lit(min_share))
+        .select("produto", F.col("linhas").cast("bigint").alias("linhas_aprox"))
+        .orderBy(F.col("linhas_aprox").desc(), "produto")
+    )

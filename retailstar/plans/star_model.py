@@ -32,6 +32,13 @@ class SalesStar:
         """A star derived from ERP lines with the ten raw text columns (and lineage)."""
         return cls(raw=raw)
 
+    @classmethod
+    def from_typed(cls, typed: DataFrame) -> SalesStar:
+        """A star derived from typed raw lines (the stored raw sales table)."""
+        star = cls(raw=None)
+        star.__dict__["typed"] = typed
+        return star
+
     @classmethod
     def from_data_dir(cls, spark: SparkSession, data_dir: str) -> SalesStar:
         """A star derived from the landed line table in ``data_dir``."""
@@ -43,7 +50,8 @@ class SalesStar:
         return cls(raw=None, _tables=dict(tables))
 
     def _carry(self) -> tuple[str, ...]:
-        return tuple(c for c in LINEAGE if self.raw is not None and c in self.raw.columns)
+        source = self.raw if self.raw is not None else self.__dict__.get("typed")
+        return tuple(c for c in LINEAGE if source is not None and c in source.columns)
 
     @cached_property
     def typed(self) -> DataFrame:
