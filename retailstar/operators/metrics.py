@@ -92,3 +92,36 @@ def with_previous(df: DataFrame, value: str, order: Sequence[str], partition: Se
     """Add the previous row's ``value`` in ``order`` (within ``partition``)."""
     w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
     return df.withColumn(name, F.lag(value).over(w))
+
+
+def rollup_lines(
+    lines: DataFrame,
+    attrs: dict[str, Column],
+    by: Sequence[str],
+    by_line: dict[str, Column] | None = None,
+    key=None,
+    where: Column | None = None,
+) -> DataFrame:
+    """Totals of clean lines by dimension attributes, as an inner join of fact and dimension gives them.
+
+    ``attrs`` are the dimension's attributes as line expressions; the dimension
+    is their distinct tuples. When ``key`` is None the key is injective (one
+    dimension row per line), so lines group by the requested attributes
+    directly. Otherwise ``key(*attrs)`` is the surrogate key, which two tuples
+    can share: per-tuple partial totals are merged per key and every tuple
+    holding that key receives them, exactly as the keyed inner join would.
+    Everything after the first, map-side-combined aggregate is dimension-sized.
+    """
+    by_line = by_line or {}
+    line_names = list(by_line)
+    names = list(attrs) if key is not None else list(by)
+    exprs = attrs if key is not None else {n: attrs[n] for n in by}
+    base = lines.where(where) if where is not None else lines
+    sel = base.select(*[c.alias(n) for n, c in exprs.items()], *[c.alias(n) for n, c in by_line.items()], "receita", "lucro")
+    part = partial_totals(sel, [*names, *line_names])
+    if key is None:
+        return merge_totals(part, [*by, *line_names])
+    keyed = part.withColumn("_k", key(*[F.col(n) for n in names]))
+    per_key = merge_totals(keyed, ["_k", *line_names])
+    dim_rows = keyed.select("_k", *names).distinct()
+    return merge_totals(per_key.join(dim_rows, "_k"), [*by, *line_names])

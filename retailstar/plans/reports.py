@@ -18,20 +18,19 @@ from retailstar.operators.metrics import (
     MONEY,
     growth,
     margin,
-    merge_totals,
-    partial_totals,
     top_k,
     top_k_per_group,
-    totals_through,
     with_previous,
 )
-from retailstar.plans.star_model import SalesStar
+from retailstar.functions.keys import surrogate_key
+from retailstar.functions.text import trim_spaces
+from retailstar.plans.star_model import SalesStar, star_totals
 
 # Products -------------------------------------------------------------------
 
 
 def _by_product_name(star: SalesStar) -> DataFrame:
-    return totals_through(star.fact, "sk_produto", star.dim_product, ["produto"])
+    return star_totals(star, "product", ["produto"])
 
 
 def top_products_revenue(star: SalesStar, k: int = 10) -> DataFrame:
@@ -55,19 +54,19 @@ def top_products_margin(star: SalesStar, k: int = 10) -> DataFrame:
 
 def revenue_by_category(star: SalesStar) -> DataFrame:
     """Revenue per category, highest first."""
-    t = totals_through(star.fact, "sk_produto", star.dim_product, ["categoria"])
+    t = star_totals(star, "product", ["categoria"])
     return t.select("categoria", F.col("receita_total").alias("faturamento")).orderBy(F.col("faturamento").desc(), "categoria")
 
 
 def revenue_by_brand(star: SalesStar) -> DataFrame:
     """Revenue per brand, highest first."""
-    t = totals_through(star.fact, "sk_produto", star.dim_product, ["marca"])
+    t = star_totals(star, "product", ["marca"])
     return t.select("marca", F.col("receita_total").alias("faturamento")).orderBy(F.col("faturamento").desc(), "marca")
 
 
 def top_products_by_category(star: SalesStar, k: int = 3) -> DataFrame:
     """The k highest-revenue product names within each category, ranked 1..k."""
-    t = totals_through(star.fact, "sk_produto", star.dim_product, ["categoria", "produto"])
+    t = star_totals(star, "product", ["categoria", "produto"])
     ranked = top_k_per_group(t, "categoria", "receita_total", "produto", k, "posicao")
     return ranked.select("categoria", F.col("posicao").cast("int"), "produto", "receita_total").orderBy("categoria", "posicao")
 
@@ -84,7 +83,7 @@ def loss_making_products(star: SalesStar) -> DataFrame:
 
 def brand_share_by_category(star: SalesStar) -> DataFrame:
     """Each brand's revenue in each category and its percentage of the category."""
-    t = totals_through(star.fact, "sk_produto", star.dim_product, ["categoria", "marca"])
+    t = star_totals(star, "product", ["categoria", "marca"])
     category_total = F.sum("receita_total").over(Window.partitionBy("categoria"))
     return (
         t.select("categoria", "marca", F.col("receita_total").alias("faturamento"), category_total.alias("_c"))
@@ -111,7 +110,7 @@ def product_key_variants(star: SalesStar) -> DataFrame:
 
 
 def _by_customer(star: SalesStar) -> DataFrame:
-    return totals_through(star.fact, "sk_cliente", star.dim_customer, ["nome_completo"])
+    return star_totals(star, "customer", ["nome_completo"])
 
 
 def top_customers(star: SalesStar, k: int = 10) -> DataFrame:
@@ -136,10 +135,9 @@ def customer_share(star: SalesStar) -> DataFrame:
 
 def repeat_customers(star: SalesStar) -> DataFrame:
     """Customers who bought on more than one distinct day."""
-    per_day = partial_totals(star.fact.where(F.col("sk_cliente").isNotNull()), ["sk_cliente", "sk_data"])
-    joined = per_day.join(star.dim_customer.select("sk_cliente", "nome_completo"), "sk_cliente")
-    t = joined.groupBy("nome_completo").agg(
-        F.count_distinct("sk_data").alias("dias_compra"), F.sum("receita_total").cast(MONEY).alias("receita_total")
+    per_day = star_totals(star, "customer", ["nome_completo"], ["data_id"])
+    t = per_day.groupBy("nome_completo").agg(
+        F.count(F.lit(1)).cast("bigint").alias("dias_compra"), F.sum("receita_total").cast(MONEY).alias("receita_total")
     )
     return t.where(F.col("dias_compra") > 1).orderBy(F.col("dias_compra").desc(), "nome_completo")
 
@@ -156,7 +154,25 @@ def average_ticket(star: SalesStar) -> DataFrame:
 
 
 def customer_product_totals(star: SalesStar) -> DataFrame:
-    """Revenue and line count per customer and product key."""
+    """Revenue and line count per customer and product key.
+
+    Over clean lines, lines combine per (customer name, product attributes) first
+    and the two MD5 keys are computed once per group, not once per line.
+    """
+    if star.has_clean_lines:
+        named = star.clean.where(F.col("nome_completo").isNotNull())
+        part = named.groupBy(
+            trim_spaces("nome_completo").alias("_c"),
+            trim_spaces("produto").alias("_p"),
+            trim_spaces(F.coalesce("categoria", F.lit(""))).alias("_g"),
+            trim_spaces(F.coalesce("marca", F.lit(""))).alias("_m"),
+        ).agg(F.sum("receita").alias("_r"), F.count(F.lit(1)).alias("_n"))
+        keyed = part.select(
+            F.md5("_c").alias("sk_cliente"), surrogate_key("_p", "_g", "_m").alias("sk_produto"), "_r", "_n"
+        )
+        return keyed.groupBy("sk_cliente", "sk_produto").agg(
+            F.sum("_r").cast(MONEY).alias("produto_receita"), F.sum("_n").cast("bigint").alias("produto_compras")
+        )
     return (
         star.fact.where(F.col("sk_cliente").isNotNull())
         .groupBy("sk_cliente", "sk_produto")
@@ -169,19 +185,19 @@ def customer_product_totals(star: SalesStar) -> DataFrame:
 
 def revenue_by_country(star: SalesStar) -> DataFrame:
     """Revenue per country; a country seen with two continents pools both."""
-    t = totals_through(star.fact, "sk_localidade", star.dim_location, ["pais"])
+    t = star_totals(star, "location", ["pais"])
     return t.select("pais", F.col("receita_total").alias("faturamento")).orderBy(F.col("faturamento").desc(), "pais")
 
 
 def profit_by_continent(star: SalesStar) -> DataFrame:
     """Profit per continent."""
-    t = totals_through(star.fact, "sk_localidade", star.dim_location, ["continente"])
+    t = star_totals(star, "location", ["continente"])
     return t.select("continente", "lucro_total").orderBy(F.col("lucro_total").desc(), "continente")
 
 
 def margin_by_country(star: SalesStar) -> DataFrame:
     """Revenue, profit and margin per country with positive revenue."""
-    t = totals_through(star.fact, "sk_localidade", star.dim_location, ["pais"]).where(F.col("receita_total") > 0)
+    t = star_totals(star, "location", ["pais"]).where(F.col("receita_total") > 0)
     return t.select(
         "pais", "receita_total", "lucro_total", margin(F.col("lucro_total"), F.col("receita_total")).alias("margem_percentual")
     ).orderBy(F.col("margem_percentual").desc_nulls_last(), "pais")
@@ -191,7 +207,7 @@ def margin_by_country(star: SalesStar) -> DataFrame:
 
 
 def _monthly(star: SalesStar) -> DataFrame:
-    return totals_through(star.fact, "sk_data", star.dim_calendar, ["ano", "mes", "nome_mes"])
+    return star_totals(star, "calendar", ["ano", "mes", "nome_mes"])
 
 
 def monthly_trend(star: SalesStar) -> DataFrame:
@@ -201,7 +217,7 @@ def monthly_trend(star: SalesStar) -> DataFrame:
 
 def seasonality(star: SalesStar) -> DataFrame:
     """Revenue and mean line revenue per month of the year, years pooled."""
-    t = totals_through(star.fact, "sk_data", star.dim_calendar, ["mes", "nome_mes"])
+    t = star_totals(star, "calendar", ["mes", "nome_mes"])
     return t.select(
         "mes",
         "nome_mes",
@@ -222,7 +238,7 @@ def month_over_month(star: SalesStar) -> DataFrame:
 
 def quarterly_revenue(star: SalesStar) -> DataFrame:
     """Revenue, profit and line count per calendar quarter."""
-    t = totals_through(star.fact, "sk_data", star.dim_calendar, ["ano", "trimestre"])
+    t = star_totals(star, "calendar", ["ano", "trimestre"])
     return t.select("ano", "trimestre", "receita_total", "lucro_total", "linhas").orderBy("ano", "trimestre")
 
 
@@ -238,10 +254,7 @@ def year_over_year(star: SalesStar) -> DataFrame:
 
 
 def _category_month(star: SalesStar) -> DataFrame:
-    per_key = partial_totals(star.fact.where(F.col("sk_produto").isNotNull()), ["sk_produto", "sk_data"])
-    with_cat = per_key.join(star.dim_product.select("sk_produto", "categoria"), "sk_produto")
-    with_month = with_cat.join(star.dim_calendar.select("sk_data", "ano", "mes"), "sk_data")
-    return merge_totals(with_month, ["categoria", "ano", "mes"])
+    return star_totals(star, "product", ["categoria"], ["ano", "mes"])
 
 
 def revenue_by_category_month(star: SalesStar) -> DataFrame:
@@ -261,19 +274,18 @@ def category_month_over_month(star: SalesStar) -> DataFrame:
 
 def profit_by_country_month(star: SalesStar) -> DataFrame:
     """Profit and revenue per country and calendar month."""
-    per_key = partial_totals(star.fact.where(F.col("sk_localidade").isNotNull()), ["sk_localidade", "sk_data"])
-    with_place = per_key.join(star.dim_location.select("sk_localidade", "pais"), "sk_localidade")
-    with_month = with_place.join(star.dim_calendar.select("sk_data", "ano", "mes"), "sk_data")
-    t = merge_totals(with_month, ["pais", "ano", "mes"])
+    t = star_totals(star, "location", ["pais"], ["ano", "mes"])
     return t.select("pais", "ano", "mes", "receita_total", "lucro_total").orderBy("pais", "ano", "mes")
 
 
 def new_customers_by_month(star: SalesStar) -> DataFrame:
-    """Customers making their first purchase in each month, and their spend in it."""
-    per_day = partial_totals(star.fact.where(F.col("sk_cliente").isNotNull()), ["sk_cliente", "sk_data"])
-    dated = per_day.join(star.dim_calendar.select("sk_data", "ano", "mes"), "sk_data")
-    per_month = merge_totals(dated, ["sk_cliente", "ano", "mes"])
-    first = Window.partitionBy("sk_cliente").orderBy("ano", "mes")
+    """Customers making their first purchase in each month, and their spend in it.
+
+    Per customer the months with lines are few (bounded by the calendar), so the
+    window that finds the first one is small even for the busiest customer.
+    """
+    per_month = star_totals(star, "customer", ["nome_completo"], ["ano", "mes"])
+    first = Window.partitionBy("nome_completo").orderBy("ano", "mes")
     firsts = per_month.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
     return (
         firsts.groupBy("ano", "mes")
@@ -317,13 +329,19 @@ def fact_preview(star: SalesStar, n: int = 20) -> DataFrame:
 def approx_customers_by_month(star: SalesStar, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct buying customers per calendar month, from mergeable HLL sketches.
 
-    One sketch per sale date is built on the map side, the dates join the small
-    calendar, and the sketches of a month are unioned; no line-level join or
-    shuffle of customer keys happens. ``lg_config_k`` = 14 gives about 0.8%
-    relative standard error, well within 5%, and an empty sketch estimates 0.
+    One sketch per sale date is built on the map side and the sketches of a month
+    are unioned; no shuffle of customer keys happens. A customer key is the MD5
+    of the trimmed name, so sketching the names counts the same customers.
+    ``lg_config_k`` = 14 gives about 0.8% relative standard error, well within
+    5%, and an empty sketch estimates 0.
     """
-    per_day = star.fact.groupBy("sk_data").agg(F.hll_sketch_agg("sk_cliente", lg_config_k).alias("_sketch"))
-    dated = per_day.join(star.dim_calendar.select("sk_data", "ano", "mes"), "sk_data")
+    if star.has_clean_lines:
+        who = F.when(F.col("nome_completo").isNotNull(), trim_spaces("nome_completo"))
+        per_day = star.clean.groupBy("data_venda").agg(F.hll_sketch_agg(who, lg_config_k).alias("_sketch"))
+        dated = per_day.select(F.year("data_venda").alias("ano"), F.month("data_venda").alias("mes"), "_sketch")
+    else:
+        per_day = star.fact.groupBy("sk_data").agg(F.hll_sketch_agg("sk_cliente", lg_config_k).alias("_sketch"))
+        dated = per_day.join(star.dim_calendar.select("sk_data", "ano", "mes"), "sk_data")
     return (
         dated.groupBy("ano", "mes")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("_sketch", True)).cast("bigint").alias("clientes_aprox"))

@@ -8,13 +8,19 @@ with :meth:`SalesStar.from_tables`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailstar.operators import clean as clean_ops
 from retailstar.operators import star as star_ops
+from retailstar.functions.calendar import month_name_pt
+from retailstar.functions.keys import surrogate_key
+from retailstar.functions.text import trim_spaces
+from retailstar.operators.metrics import merge_totals, partial_totals, rollup_lines, totals_through
 from retailstar.sources import erp
 
 LINEAGE = ("source_file", "line_no")
@@ -53,6 +59,11 @@ class SalesStar:
         source = self.raw if self.raw is not None else self.__dict__.get("typed")
         return tuple(c for c in LINEAGE if source is not None and c in source.columns)
 
+    @property
+    def has_clean_lines(self) -> bool:
+        """True when the star is derived from lines (not read from stored star tables)."""
+        return self.raw is not None or "typed" in self.__dict__
+
     @cached_property
     def typed(self) -> DataFrame:
         if self.raw is None:
@@ -100,3 +111,66 @@ class SalesStar:
         if "dim_calendar" in self._tables:
             return self._tables["dim_calendar"]
         return star_ops.dim_calendar(self.clean)
+
+
+def _calendar_parts(d: Column) -> dict[str, Column]:
+    return {
+        "data_id": d,
+        "dia": F.dayofmonth(d),
+        "mes": F.month(d),
+        "ano": F.year(d),
+        "trimestre": F.quarter(d),
+        "nome_mes": month_name_pt(d),
+    }
+
+
+def _dimension_spec(dimension: str, by: Sequence[str]):
+    """Attributes, surrogate key and presence filter of a dimension, as line expressions."""
+    t = trim_spaces
+    if dimension == "product":
+        attrs = {"produto": t(F.col("produto")), "categoria": t(F.col("categoria")), "marca": t(F.col("marca"))}
+        present = F.col("produto").isNotNull() & F.col("categoria").isNotNull() & F.col("marca").isNotNull()
+        return attrs, surrogate_key, present
+    if dimension == "location":
+        attrs = {"pais": t(F.col("pais")), "continente": t(F.col("continente"))}
+        return attrs, surrogate_key, F.col("pais").isNotNull() & F.col("continente").isNotNull()
+    if dimension == "customer":
+        return {"nome_completo": t(F.col("nome_completo"))}, None, F.col("nome_completo").isNotNull()
+    if dimension == "calendar":
+        parts = _calendar_parts(F.col("data_venda"))
+        return {n: parts[n] for n in by}, None, F.col("data_venda").isNotNull()
+    raise ValueError(f"unknown dimension {dimension!r}")
+
+
+_KEYS = {"product": "sk_produto", "location": "sk_localidade", "customer": "sk_cliente", "calendar": "sk_data"}
+
+
+def _dimension_frame(star: SalesStar, dimension: str) -> DataFrame:
+    return {
+        "product": star.dim_product,
+        "location": star.dim_location,
+        "customer": star.dim_customer,
+        "calendar": star.dim_calendar,
+    }[dimension]
+
+
+def star_totals(star: SalesStar, dimension: str, by: Sequence[str], by_month: Sequence[str] = ()) -> DataFrame:
+    """Fact totals grouped by dimension attributes ``by`` and calendar parts ``by_month``.
+
+    Over clean lines, one map-side-combined aggregate by the dimension's own
+    attributes yields both the dimension and its totals, so the lines are read
+    once; over a stored star, the fact is combined per key and joined to the
+    stored dimensions. Both give what a keyed inner join of fact and dimension
+    gives, a key shared by two dimension rows included.
+    """
+    if star.has_clean_lines:
+        attrs, key, present = _dimension_spec(dimension, by)
+        months = _calendar_parts(F.col("data_venda"))
+        return rollup_lines(star.clean, attrs, by, {n: months[n] for n in by_month}, key, present)
+    key_col = _KEYS[dimension]
+    if not by_month:
+        return totals_through(star.fact, key_col, _dimension_frame(star, dimension), by)
+    part = partial_totals(star.fact.where(F.col(key_col).isNotNull()), [key_col, "sk_data"])
+    joined = part.join(_dimension_frame(star, dimension).select(key_col, *by), key_col)
+    dated = joined.join(star.dim_calendar.select("sk_data", *by_month), "sk_data")
+    return merge_totals(dated, [*by, *by_month])

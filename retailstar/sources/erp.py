@@ -42,9 +42,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan that yields fewer partitions than cores over all cores.
+
+    A table stored as a single row group scans in one task; hashing its rows by
+    ``keys`` over the default parallelism lets every core parse and clean lines.
+    A large table already scans in many partitions and is returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
 def read_sale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed ERP lines: one row per CSV data line, all ten fields as raw text."""
-    return read_table(spark, data_dir, "erp_sale_rows")
+    return spread(read_table(spark, data_dir, "erp_sale_rows"), "source_file", "line_no")
 
 
 def read_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
