@@ -1,11 +1,10 @@
 """Customer features for purchase propensity, and customer behaviour profiles.
 
-All features come from fact lines with a customer key, dated through the
-calendar dimension. Lines are first combined per (customer, date) or
-(customer, product) on the map side, so a customer holding a large share of
-all lines costs one partial row per task, not a hot shuffle partition. The
-calendar has one row per sale date, so its size is bounded by the date span,
-not by the line volume; adaptive execution broadcasts it after measuring it.
+All features come from lines with a customer, already combined per
+(customer, date) or (customer, product) on the map side, so a customer holding
+a large share of all lines costs one partial row per task, not a hot shuffle
+partition. Per customer, the rows left are bounded by the calendar (dates,
+months, weekdays) or by the product dimension.
 """
 
 from __future__ import annotations
@@ -30,38 +29,16 @@ MODEL_INPUTS = [
 ]
 
 
-def customer_lines(fact: DataFrame) -> DataFrame:
-    return fact.where(F.col("sk_cliente").isNotNull())
-
-
-def latest_sale_date(fact: DataFrame, calendar: DataFrame) -> Column:
-    """Scalar subquery: the latest date over all fact lines, with or without customer."""
-    keys = fact.select("sk_data").distinct()
-    return keys.join(calendar.select("sk_data", "data_id"), "sk_data").agg(F.max("data_id")).scalar()
-
-
-def _per_customer_day(fact: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Lines combined per (customer, date) with the sums the features need."""
-    per_day = customer_lines(fact).groupBy("sk_cliente", "sk_data").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("receita").alias("receita"),
-        F.count("receita").alias("receita_n"),
-        F.sum("lucro").alias("lucro"),
-        F.sum("quantidade").alias("quantidade"),
-        F.sum("margem_percentual").alias("margem"),
-        F.count("margem_percentual").alias("margem_n"),
-    )
-    return per_day.join(calendar.select("sk_data", "data_id", "ano", "mes"), "sk_data")
-
-
-def customer_features(fact: DataFrame, calendar: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_features(days: DataFrame, products: DataFrame, latest: Column, customers: DataFrame) -> DataFrame:
     """One row per customer key with volume, value, recency, lifetime, rate, diversity and regularity.
 
-    ``unique_products``, ``unique_products_count`` and ``n_categories_visited`` all
-    count distinct product keys, and the monthly regularity pools years by month of
-    year; the names are kept for the model's inputs.
+    ``days`` holds lines combined per (customer, date) (see
+    :func:`retailstar.plans.star_model.customer_days`), ``products`` the distinct
+    (customer, product key) pairs and ``latest`` the latest sale date over all
+    lines. ``unique_products``, ``unique_products_count`` and
+    ``n_categories_visited`` all count distinct product keys, and the monthly
+    regularity pools years by month of year; the names are kept for the model.
     """
-    days = _per_customer_day(fact, calendar)
     base = days.groupBy("sk_cliente").agg(
         F.sum("n").cast("bigint").alias("total_purchases"),
         F.sum("receita").cast(MONEY).alias("total_revenue"),
@@ -74,28 +51,25 @@ def customer_features(fact: DataFrame, calendar: DataFrame, customers: DataFrame
         F.max("data_id").alias("last_purchase_date"),
         F.sum("lucro").cast(MONEY).alias("total_profit"),
     )
-    products = (
-        customer_lines(fact)
-        .groupBy("sk_cliente", "sk_produto")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("sk_cliente")
-        .agg(F.count(F.lit(1)).alias("_products"))
-    )
+    distinct_products = products.groupBy("sk_cliente").agg(F.count(F.lit(1)).alias("_products"))
     monthly = (
         days.groupBy("sk_cliente", "mes")
         .agg(F.sum("n").alias("_lines"))
         .groupBy("sk_cliente")
-        .agg(F.avg("_lines").alias("avg_purchases_per_month"), F.stddev_samp("_lines").alias("std_purchases_per_month"))
+        .agg(*exact_mean_and_sample_sd(F.col("_lines"), "avg_purchases_per_month", "std_purchases_per_month"))
+    )
+    j = (
+        base.join(distinct_products, "sk_cliente")
+        .join(monthly, "sk_cliente")
+        .join(customers.select("sk_cliente", "nome_completo"), "sk_cliente", "left")
     )
-    latest = latest_sale_date(fact, calendar)
-    j = base.join(products, "sk_cliente").join(monthly, "sk_cliente").join(customers.select("sk_cliente", "nome_completo"), "sk_cliente", "left")
     lifetime = F.datediff("last_purchase_date", "first_purchase_date")
     purchases = F.col("total_purchases")
     # Means of cents rounded exactly to 6 places, as a decimal average of all lines gives them.
     avg_ticket = mean_rounded(F.col("_rs"), F.col("_rn"), places=6, precision=14)
     avg_margin = mean_rounded(F.col("_ms"), F.col("_mn"), places=6, precision=9)
     zero_money = F.lit(0).cast(MONEY)
-    out = j.select(
+    return j.select(
         "sk_cliente",
         purchases.alias("total_purchases"),
         F.coalesce("total_revenue", zero_money).alias("total_revenue"),
@@ -116,7 +90,38 @@ def customer_features(fact: DataFrame, calendar: DataFrame, customers: DataFrame
         F.coalesce(F.col("std_purchases_per_month").cast("double"), F.lit(0.0)).alias("std_purchases_per_month"),
         "nome_completo",
     )
-    return out
+
+
+def _big(c: Column) -> Column:
+    return c.cast("decimal(38,0)")
+
+
+def exact_mean_and_sample_sd(c: Column, mean_name: str, sd_name: str) -> list[Column]:
+    """Mean and sample standard deviation of integer values from exact integer sums.
+
+    The sums are exact, so the result does not depend on row order or
+    partitioning: ``var = (n * sum(c^2) - sum(c)^2) / (n * (n - 1))``. NULL for
+    one value, as ``stddev_samp`` gives.
+    """
+    n = F.count(c)
+    s1 = F.sum(_big(c))
+    s2 = F.sum(_big(c) * _big(c))
+    var_num = _big(n) * s2 - s1 * s1
+    var_den = _big(n) * (_big(n) - 1)
+    return [
+        (s1.cast("double") / n).alias(mean_name),
+        F.when(n > 1, F.sqrt(var_num.cast("double") / var_den.cast("double"))).alias(sd_name),
+    ]
+
+
+def exact_slope(x: Column, y: Column) -> Column:
+    """Least-squares slope of integer y on integer x from exact integer sums; NULL without spread in x."""
+    n = _big(F.count(F.lit(1)))
+    sx, sy = F.sum(_big(x)), F.sum(_big(y))
+    sxy, sxx = F.sum(_big(x) * _big(y)), F.sum(_big(x) * _big(x))
+    num = n * sxy - sx * sy
+    den = n * sxx - sx * sx
+    return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
 def customer_labels(features: DataFrame, max_recency_days: int = 60) -> DataFrame:
@@ -129,11 +134,9 @@ def customer_labels(features: DataFrame, max_recency_days: int = 60) -> DataFram
     return features.select("sk_cliente", "total_purchases", "recency_days", label.cast("int").alias("label"))
 
 
-def forward_labels(fact: DataFrame, calendar: DataFrame, horizon_days: int = 60) -> DataFrame:
+def forward_labels(days: DataFrame, latest: Column, horizon_days: int = 60) -> DataFrame:
     """History up to a cut-off ``horizon_days`` before the data's end, labelled by a later purchase."""
-    latest = latest_sale_date(fact, calendar)
     cutoff = F.date_sub(latest, horizon_days)
-    days = _per_customer_day(fact, calendar)
     before = F.col("data_id") <= cutoff
     per_customer = days.groupBy("sk_cliente").agg(
         F.sum(F.when(before, F.col("n"))).cast("bigint").alias("total_purchases"),
@@ -155,31 +158,32 @@ def _preferred(df: DataFrame, value: str, count: str) -> Column:
     return F.min_by(F.col(value), F.struct((-F.col(count)).alias("c"), F.col(value).alias("v")))
 
 
-def customer_category_preferences(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct categories bought, and the preferred category and brand by line count."""
-    per_product = customer_lines(fact).groupBy("sk_cliente", "sk_produto").agg(F.count(F.lit(1)).alias("n"))
-    named = per_product.join(products.select("sk_produto", "categoria", "marca"), "sk_produto")
-    cats = named.groupBy("sk_cliente", "categoria").agg(F.sum("n").alias("n"))
-    brands = named.groupBy("sk_cliente", "marca").agg(F.sum("n").alias("n"))
-    cat_pref = cats.groupBy("sk_cliente").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_categorias"), _preferred(cats, "categoria", "n").alias("categoria_preferida")
+def customer_category_preferences(by_category: DataFrame, by_brand: DataFrame) -> DataFrame:
+    """Distinct categories bought, and the preferred category and brand by line count.
+
+    Inputs are line counts per (sk_cliente, categoria) and (sk_cliente, marca)
+    through the product dimension, in a column ``linhas``.
+    """
+    cat_pref = by_category.groupBy("sk_cliente").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_categorias"),
+        _preferred(by_category, "categoria", "linhas").alias("categoria_preferida"),
     )
-    brand_pref = brands.groupBy("sk_cliente").agg(_preferred(brands, "marca", "n").alias("marca_preferida"))
+    brand_pref = by_brand.groupBy("sk_cliente").agg(_preferred(by_brand, "marca", "linhas").alias("marca_preferida"))
     return cat_pref.join(brand_pref, "sk_cliente").select("sk_cliente", "n_categorias", "categoria_preferida", "marca_preferida")
 
 
-def customer_purchase_trend(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+def customer_purchase_trend(days: DataFrame) -> DataFrame:
     """Least-squares slope of monthly line counts over months (``ano * 12 + mes``)."""
-    days = _per_customer_day(fact, calendar)
-    months = days.groupBy("sk_cliente", "ano", "mes").agg(F.sum("n").cast("double").alias("y"))
-    x = (F.col("ano") * 12 + F.col("mes")).cast("double")
-    per = months.groupBy("sk_cliente").agg(F.count(F.lit(1)).cast("bigint").alias("meses_ativos"), F.regr_slope(F.col("y"), x).alias("_slope"))
+    months = days.groupBy("sk_cliente", "ano", "mes").agg(F.sum("n").alias("y"))
+    x = F.col("ano") * 12 + F.col("mes")
+    per = months.groupBy("sk_cliente").agg(
+        F.count(F.lit(1)).cast("bigint").alias("meses_ativos"), exact_slope(x, F.col("y")).alias("_slope")
+    )
     return per.select("sk_cliente", "meses_ativos", F.when(F.col("meses_ativos") >= 2, F.col("_slope")).alias("purchase_trend"))
 
 
-def customer_weekday_preference(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+def customer_weekday_preference(days: DataFrame) -> DataFrame:
     """Preferred weekday (1 = Monday .. 7 = Sunday) and weekend buying."""
-    days = _per_customer_day(fact, calendar)
     wd = days.select("sk_cliente", "n", (F.weekday("data_id") + 1).alias("wd"))
     per_wd = wd.groupBy("sk_cliente", "wd").agg(F.sum("n").alias("n"))
     out = per_wd.groupBy("sk_cliente").agg(

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailstar.operators import clean as clean_ops
-from retailstar.operators import features
 from retailstar.plans import audits, propensity, replay, reports
 from retailstar.plans.star_model import SalesStar
 from retailstar.sources import erp
@@ -233,8 +232,7 @@ def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forward_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = _star(spark, data_dir)
-    return features.forward_labels(star.fact, star.dim_calendar)
+    return propensity.forward_labels(_star(spark, data_dir))
 
 
 def forward_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,18 +240,15 @@ def forward_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_category_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = _star(spark, data_dir)
-    return features.customer_category_preferences(star.fact, star.dim_product)
+    return propensity.customer_category_preferences(_star(spark, data_dir))
 
 
 def customer_purchase_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = _star(spark, data_dir)
-    return features.customer_purchase_trend(star.fact, star.dim_calendar)
+    return propensity.customer_purchase_trend(_star(spark, data_dir))
 
 
 def customer_weekday_preference(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = _star(spark, data_dir)
-    return features.customer_weekday_preference(star.fact, star.dim_calendar)
+    return propensity.customer_weekday_preference(_star(spark, data_dir))
 
 
 # Run replay -------------------------------------------------------------------

@@ -18,14 +18,32 @@ from pyspark.sql import functions as F
 
 from retailstar.operators import features as feat
 from retailstar.operators import propensity as prop
-from retailstar.plans.star_model import SalesStar
+from retailstar.plans.star_model import SalesStar, customer_days, customer_products, latest_sale_date, star_totals
 from retailstar.sources.storage import new_workspace
 
 FORWARD_INPUTS = ["total_purchases", "total_revenue", "recency_days"]
 
 
 def customer_features(star: SalesStar) -> DataFrame:
-    return feat.customer_features(star.fact, star.dim_calendar, star.dim_customer)
+    return feat.customer_features(customer_days(star), customer_products(star), latest_sale_date(star), star.dim_customer)
+
+
+def forward_labels(star: SalesStar) -> DataFrame:
+    return feat.forward_labels(customer_days(star), latest_sale_date(star))
+
+
+def customer_category_preferences(star: SalesStar) -> DataFrame:
+    by_category = star_totals(star, "product", ["categoria"], ["sk_cliente"]).select("sk_cliente", "categoria", "linhas")
+    by_brand = star_totals(star, "product", ["marca"], ["sk_cliente"]).select("sk_cliente", "marca", "linhas")
+    return feat.customer_category_preferences(by_category, by_brand)
+
+
+def customer_purchase_trend(star: SalesStar) -> DataFrame:
+    return feat.customer_purchase_trend(customer_days(star))
+
+
+def customer_weekday_preference(star: SalesStar) -> DataFrame:
+    return feat.customer_weekday_preference(customer_days(star))
 
 
 def customer_labels(star: SalesStar) -> DataFrame:
@@ -135,7 +153,7 @@ def score_deciles(scores: DataFrame) -> DataFrame:
 def forward_propensity(spark: SparkSession, star: SalesStar, root: str | None = None) -> DataFrame:
     """Leak-free model: history to a cut-off predicts a purchase in the next 60 days."""
     root = root or new_workspace(spark, "forward_propensity")
-    labels = feat.forward_labels(star.fact, star.dim_calendar)
+    labels = forward_labels(star)
     rows = prop.assign_split(labels)
     rows.write.mode("overwrite").parquet(f"{root}/training_set")
     ts = spark.read.parquet(f"{root}/training_set")

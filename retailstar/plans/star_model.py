@@ -154,23 +154,96 @@ def _dimension_frame(star: SalesStar, dimension: str) -> DataFrame:
     }[dimension]
 
 
-def star_totals(star: SalesStar, dimension: str, by: Sequence[str], by_month: Sequence[str] = ()) -> DataFrame:
-    """Fact totals grouped by dimension attributes ``by`` and calendar parts ``by_month``.
-
-    Over clean lines, one map-side-combined aggregate by the dimension's own
-    attributes yields both the dimension and its totals, so the lines are read
-    once; over a stored star, the fact is combined per key and joined to the
-    stored dimensions. Both give what a keyed inner join of fact and dimension
-    gives, a key shared by two dimension rows included.
+def star_totals(star: SalesStar, dimension: str, by: Sequence[str], by_line: Sequence[str] = ()) -> DataFrame:
+    """Fact totals grouped by dimension attributes ``by`` and line keys ``by_line``.
+
+    ``by_line`` holds calendar parts (``data_id``, ``ano``, ``mes``, ...) and may
+    hold ``sk_cliente``, which keeps only lines with a customer. Over clean lines,
+    one map-side-combined aggregate by the dimension's own attributes yields both
+    the dimension and its totals, so the lines are read once and MD5 keys are
+    computed per group, not per line; over a stored star, the fact is combined
+    per key and joined to the stored dimensions. Both give what a keyed inner
+    join of fact and dimension gives, a key shared by two dimension rows included.
     """
+    by_customer = "sk_cliente" in by_line
+    months = [c for c in by_line if c != "sk_cliente"]
     if star.has_clean_lines:
         attrs, key, present = _dimension_spec(dimension, by)
-        months = _calendar_parts(F.col("data_venda"))
-        return rollup_lines(star.clean, attrs, by, {n: months[n] for n in by_month}, key, present)
+        parts = _calendar_parts(F.col("data_venda"))
+        line_keys = {n: parts[n] for n in months}
+        if by_customer:
+            line_keys["_nome"] = trim_spaces("nome_completo")
+            present = present & F.col("nome_completo").isNotNull()
+        out = rollup_lines(star.clean, attrs, by, line_keys, key, present)
+        if by_customer:
+            out = out.withColumn("sk_cliente", F.md5("_nome")).drop("_nome")
+        return out
     key_col = _KEYS[dimension]
-    if not by_month:
-        return totals_through(star.fact, key_col, _dimension_frame(star, dimension), by)
-    part = partial_totals(star.fact.where(F.col(key_col).isNotNull()), [key_col, "sk_data"])
+    fact = star.fact.where(F.col(key_col).isNotNull())
+    fact_keys = ["sk_cliente"] if by_customer else []
+    if by_customer:
+        fact = fact.where(F.col("sk_cliente").isNotNull())
+    if not months:
+        part = partial_totals(fact, [key_col, *fact_keys])
+        joined = part.join(_dimension_frame(star, dimension).select(key_col, *by), key_col)
+        return merge_totals(joined, [*by, *fact_keys])
+    part = partial_totals(fact, [key_col, "sk_data", *fact_keys])
     joined = part.join(_dimension_frame(star, dimension).select(key_col, *by), key_col)
-    dated = joined.join(star.dim_calendar.select("sk_data", *by_month), "sk_data")
-    return merge_totals(dated, [*by, *by_month])
+    dated = joined.join(star.dim_calendar.select("sk_data", *months), "sk_data")
+    return merge_totals(dated, [*by, *months, *fact_keys])
+
+
+def customer_days(star: SalesStar) -> DataFrame:
+    """Lines with a customer combined per (customer, sale date), with the sums features need.
+
+    Columns: sk_cliente, data_id, ano, mes, n, receita, receita_n, lucro,
+    quantidade, margem, margem_n.
+    """
+    if star.has_clean_lines:
+        lines = star.clean.where(F.col("nome_completo").isNotNull())
+        margin = star_ops.line_margin(F.col("lucro"), F.col("receita"))
+        per = lines.groupBy(trim_spaces("nome_completo").alias("_nome"), F.col("data_venda").alias("data_id")).agg(
+            *_day_sums(F.col("receita"), F.col("lucro"), F.col("quantidade"), margin)
+        )
+        per = per.withColumn("sk_cliente", F.md5("_nome")).drop("_nome")
+    else:
+        fact = star.fact.where(F.col("sk_cliente").isNotNull())
+        per = fact.groupBy("sk_cliente", "sk_data").agg(
+            *_day_sums(F.col("receita"), F.col("lucro"), F.col("quantidade"), F.col("margem_percentual"))
+        )
+        per = per.join(star.dim_calendar.select("sk_data", "data_id"), "sk_data").drop("sk_data")
+    return per.withColumn("ano", F.year("data_id")).withColumn("mes", F.month("data_id"))
+
+
+def _day_sums(receita: Column, lucro: Column, quantidade: Column, margem: Column) -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("n"),
+        F.sum(receita).alias("receita"),
+        F.count(receita).alias("receita_n"),
+        F.sum(lucro).alias("lucro"),
+        F.sum(quantidade).alias("quantidade"),
+        F.sum(margem).alias("margem"),
+        F.count(margem).alias("margem_n"),
+    ]
+
+
+def customer_products(star: SalesStar) -> DataFrame:
+    """Distinct (sk_cliente, sk_produto) pairs of lines with a customer."""
+    if star.has_clean_lines:
+        lines = star.clean.where(F.col("nome_completo").isNotNull())
+        per = lines.groupBy(
+            trim_spaces("nome_completo").alias("_c"),
+            trim_spaces("produto").alias("_p"),
+            trim_spaces(F.coalesce("categoria", F.lit(""))).alias("_g"),
+            trim_spaces(F.coalesce("marca", F.lit(""))).alias("_m"),
+        ).agg(F.count(F.lit(1)).alias("_n"))
+        return per.select(F.md5("_c").alias("sk_cliente"), surrogate_key("_p", "_g", "_m").alias("sk_produto")).distinct()
+    return star.fact.where(F.col("sk_cliente").isNotNull()).select("sk_cliente", "sk_produto").distinct()
+
+
+def latest_sale_date(star: SalesStar) -> Column:
+    """Scalar subquery: the latest sale date over all fact lines."""
+    if star.has_clean_lines:
+        return star.clean.agg(F.max("data_venda")).scalar()
+    keys = star.fact.select("sk_data").distinct()
+    return keys.join(star.dim_calendar.select("sk_data", "data_id"), "sk_data").agg(F.max("data_id")).scalar()
