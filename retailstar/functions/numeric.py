@@ -70,6 +70,22 @@ def rounded_quotient(a: Column, b: Column, multiplier: int) -> Column:
     return F.when(b != 0, signed)
 
 
+def rounded_quotient_long(a: Column, b: Column, multiplier: int) -> Column:
+    """``a * multiplier / b`` rounded half away from zero, in exact 64-bit arithmetic.
+
+    For integral ``a`` and ``b`` with ``|a| * 2 * multiplier + |b|`` below 2**53,
+    so every intermediate is an exact integer and the one division is exact; a
+    line's cents qualify. NULL when ``b`` is 0 or either side is NULL.
+    """
+    num = F.abs(a).cast("long")
+    den = F.abs(b).cast("long")
+    n = num * F.lit(2 * multiplier) + den
+    d = den * F.lit(2)
+    q = ((n - n % d) / d).cast("long")
+    negative = (a < 0) != (b < 0)
+    return F.when(b != 0, F.when(negative, -q).otherwise(q))
+
+
 def percent(num: Column, den: Column, places: int = 2, precision: int = 27, scale: int = 2) -> Column:
     """``num / den * 100`` rounded half away from zero to ``places``, as decimal(precision, places).
 

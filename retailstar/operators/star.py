@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.calendar import month_name_pt
 from retailstar.functions.keys import date_key, surrogate_key
-from retailstar.functions.numeric import rounded_quotient
+from retailstar.functions.numeric import rounded_quotient_long
 from retailstar.functions.text import trim_spaces
 from retailstar.operators.clean import fact_rules
 from retailstar.operators.quality import apply_rules
@@ -93,9 +93,8 @@ def line_margin(lucro: Column, receita: Column) -> Column:
     0.00 unless revenue is positive; NULL when profit is NULL or the rounded value
     does not fit decimal(5,2).
     """
-    hundredths = rounded_quotient(
-        (lucro * F.lit(100)).cast("decimal(38,0)"), (receita * F.lit(100)).cast("decimal(38,0)"), 10000
-    )
+    # Cents of a decimal(10,2) are below 10**10, so the rounding stays in exact longs.
+    hundredths = rounded_quotient_long((lucro * F.lit(100)).cast("long"), (receita * F.lit(100)).cast("long"), 10000)
     fitted = F.when(F.abs(hundredths) <= F.lit(99999), (hundredths * F.lit(0.01).cast("decimal(3,2)")).cast("decimal(5,2)"))
     return F.when(receita > 0, fitted).otherwise(F.lit(0).cast("decimal(5,2)"))
 

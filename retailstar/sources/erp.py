@@ -45,14 +45,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that yields fewer partitions than cores over all cores.
 
-    A table stored as a single row group scans in one task; hashing its rows by
-    ``keys`` over the default parallelism lets every core parse and clean lines.
-    A large table already scans in many partitions and is returned unchanged.
+    A table stored as one or a few row groups scans in that many tasks, and the
+    optimizer would push line-level filters into those few scan tasks. Such a
+    table is small by construction, so it is hashed by ``keys`` over the default
+    parallelism and cached: every core then parses and cleans lines, and later
+    jobs on the same table reuse the spread copy (rebuilt from the file if an
+    executor holding it is lost). A large table already scans in many
+    partitions and is returned unchanged, with no cache.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
+    spread_df = df.repartition(target, *keys) if keys else df.repartition(target)
+    return spread_df.cache()
 
 
 def read_sale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
