@@ -111,15 +111,15 @@ def monthly_restatements(runs: DataFrame, files: DataFrame, clean: DataFrame) ->
 
 
 def replay_into_raw(raw_rows: DataFrame, runs: DataFrame, files: DataFrame, raw_path: str) -> None:
-    """Append each committed file's typed lines to the raw table under the run that committed it.
+    """Write the raw table as the completed runs would have appended it.
 
-    One write lays down every run's append as its own ``run_id=<id>`` folder,
-    each run's lines clustered into one task so a run writes one file; a file
-    with no completed run after its landing stays out.
+    Every committed file's typed lines carry the ``run_id`` of the run that
+    appended them, in one write; a file with no completed run after its landing
+    stays out. Runs are a column rather than a folder each, so a long run log
+    does not turn into thousands of small files.
     """
     from retailstar.operators.clean import TYPED_COLUMNS, standardize
 
     commits = file_commits(runs, files).select("source_file", "run_id")
     typed = standardize(raw_rows, carry=("source_file",)).join(commits, "source_file")
-    appended = typed.select("run_id", "source_file", *TYPED_COLUMNS).repartition("run_id")
-    appended.write.mode("overwrite").partitionBy("run_id").parquet(raw_path)
+    typed.select("run_id", "source_file", *TYPED_COLUMNS).write.mode("overwrite").parquet(raw_path)
