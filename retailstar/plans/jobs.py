@@ -176,6 +176,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.quality_report(_star(spark, data_dir))
 
 
+def rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures per clean rule among dated lines with a quantity."""
+    return audits.rule_failures(_star(spark, data_dir))
+
+
 def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.key_audit(_star(spark, data_dir))
 
