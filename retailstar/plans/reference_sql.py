@@ -267,7 +267,7 @@ SELECT * FROM (
   UNION ALL SELECT 'lucro_overflow', lo FROM counts
   UNION ALL SELECT 'margem_overflow', mo FROM counts)"""
 
-FILE_INGEST_SUMMARY_SQL = STAR_CTES + """SELECT d.source_file, d.landed_at, coalesce(r.n, 0) AS lines_read,
+FILE_INGEST_SUMMARY_SQL = STAR_CTES + """SELECT d.source_file, timezone('UTC', d.landed_at) AS landed_at, coalesce(r.n, 0) AS lines_read,
   coalesce(k.n, 0) AS lines_kept, coalesce(r.n, 0) - coalesce(k.n, 0) AS lines_dropped
 FROM erp_drop_files d
 LEFT JOIN (SELECT source_file, count(*) AS n FROM erp_sale_rows GROUP BY source_file) r ON r.source_file = d.source_file
@@ -275,7 +275,7 @@ LEFT JOIN (SELECT source_file, count(*) AS n FROM clean GROUP BY source_file) k
 
 DUPLICATE_LINES_REPORT_SQL = """SELECT data_da_venda AS data_venda, produto, categoria, preco_unitario, custo_unitario, marca,
   qtd_vendida AS quantidade, nome_cliente AS cliente, localidade, unnamed_9,
-  count(*) AS occurrences, count(DISTINCT r.source_file) AS files, min(d.landed_at) AS first_landed_at
+  count(*) AS occurrences, count(DISTINCT r.source_file) AS files, min(timezone('UTC', d.landed_at)) AS first_landed_at
 FROM erp_sale_rows r JOIN erp_drop_files d ON d.source_file = r.source_file
 GROUP BY ALL HAVING count(*) > 1"""
 
