@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from retailstar.operators import clean as clean_ops
 from retailstar.operators.metrics import MONEY
 from retailstar.operators.quality import all_pass, failure_counts, key_audit as audit_keys, passes, unpivot_counts
+from retailstar.functions.keys import surrogate_key
+from retailstar.functions.text import trim_spaces
 from retailstar.operators.star import line_margin
 from retailstar.plans.star_model import SalesStar
 from retailstar.sources import erp
@@ -70,18 +72,68 @@ def rule_failures(star: SalesStar) -> DataFrame:
     return unpivot_counts(lines.agg(*failure_counts(lines, clean_ops.clean_rules())), clean_ops.CLEAN_RULE_NAMES, "rule", "lines")
 
 
+DIMENSION_KEYS = [
+    ("dim_customer", "sk_cliente"),
+    ("dim_product", "sk_produto"),
+    ("dim_location", "sk_localidade"),
+    ("dim_calendar", "sk_data"),
+]
+
+
 def key_audit(star: SalesStar) -> DataFrame:
-    """NULL and duplicated primary keys of the four dimensions."""
-    parts = [
-        audit_keys("dim_customer", star.dim_customer, "sk_cliente"),
-        audit_keys("dim_product", star.dim_product, "sk_produto"),
-        audit_keys("dim_location", star.dim_location, "sk_localidade"),
-        audit_keys("dim_calendar", star.dim_calendar, "sk_data"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """NULL and duplicated primary keys of the four dimensions.
+
+    Over clean lines, one scan explodes each line into its four dimension
+    attribute tuples, keeps the distinct tuples (combined on the map side), and
+    hashes the keys once per distinct tuple; a stored star audits its tables.
+    """
+    if not star.has_clean_lines:
+        parts = [audit_keys(name, getattr(star, name), key) for name, key in DIMENSION_KEYS]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+    t = trim_spaces
+    none = F.lit(None).cast("string")
+    c = F.col
+    def attrs(name: str, a1: Column, a2: Column, a3: Column, present: Column) -> Column:
+        return F.struct(F.lit(name).alias("d"), a1.alias("a1"), a2.alias("a2"), a3.alias("a3"), present.alias("ok"))
+
+    tuples = F.array(
+        attrs("dim_customer", t(c("nome_completo")), none, none, c("nome_completo").isNotNull()),
+        attrs("dim_product", t(c("produto")), t(c("categoria")), t(c("marca")),
+              c("produto").isNotNull() & c("categoria").isNotNull() & c("marca").isNotNull()),
+        attrs("dim_location", t(c("pais")), t(c("continente")), none, c("pais").isNotNull() & c("continente").isNotNull()),
+        attrs("dim_calendar", c("data_venda").cast("string"), none, none, c("data_venda").isNotNull()),
+    )
+    rows = star.clean.select(F.inline(tuples)).where("ok").drop("ok").distinct()
+    key = (
+        F.when(c("d") == "dim_product", surrogate_key("a1", "a2", "a3"))
+        .when(c("d") == "dim_location", surrogate_key("a1", "a2"))
+        .otherwise(F.md5("a1"))
+    )
+    per_key = rows.groupBy("d", key.alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    aggs = []
+    for name, _ in DIMENSION_KEYS:
+        mine = c("d") == name
+        aggs += [
+            F.coalesce(F.sum(F.when(mine, c("n"))), F.lit(0)).cast("bigint").alias(f"{name}__rows"),
+            F.coalesce(F.sum(F.when(mine & c("k").isNull(), c("n"))), F.lit(0)).cast("bigint").alias(f"{name}__null"),
+            F.count_if(mine & c("k").isNotNull() & (c("n") > 1)).cast("bigint").alias(f"{name}__dup"),
+        ]
+    wide = per_key.agg(*aggs)
+    out_rows = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("dimension"),
+                c(f"{name}__rows").alias("rows"),
+                c(f"{name}__null").alias("null_keys"),
+                c(f"{name}__dup").alias("duplicated_keys"),
+            )
+            for name, _ in DIMENSION_KEYS
+        ]
+    )
+    return wide.select(F.inline(out_rows))
 
 
 def file_ingest_summary(star: SalesStar, files: DataFrame) -> DataFrame:

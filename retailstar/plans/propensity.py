@@ -18,14 +18,26 @@ from pyspark.sql import functions as F
 
 from retailstar.operators import features as feat
 from retailstar.operators import propensity as prop
-from retailstar.plans.star_model import SalesStar, customer_days, customer_products, latest_sale_date, star_totals
+from retailstar.plans.star_model import (
+    SalesStar,
+    customer_days,
+    customer_names,
+    customer_products,
+    latest_sale_date,
+    line_grain,
+    star_totals,
+)
 from retailstar.sources.storage import new_workspace
 
 FORWARD_INPUTS = ["total_purchases", "total_revenue", "recency_days"]
 
 
 def customer_features(star: SalesStar) -> DataFrame:
-    return feat.customer_features(customer_days(star), customer_products(star), latest_sale_date(star), star.dim_customer)
+    """The feature table; over lines, its four inputs come from one stored per-line-grain aggregate."""
+    grain = line_grain(star) if star.has_clean_lines else None
+    return feat.customer_features(
+        customer_days(star, grain), customer_products(star, grain), latest_sale_date(star, grain), customer_names(star, grain)
+    )
 
 
 def forward_labels(star: SalesStar) -> DataFrame:

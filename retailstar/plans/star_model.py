@@ -22,6 +22,7 @@ from retailstar.functions.keys import surrogate_key
 from retailstar.functions.text import trim_spaces
 from retailstar.operators.metrics import merge_totals, partial_totals, rollup_lines, totals_through
 from retailstar.sources import erp
+from retailstar.sources.storage import shared_root
 
 LINEAGE = ("source_file", "line_no")
 
@@ -193,13 +194,55 @@ def star_totals(star: SalesStar, dimension: str, by: Sequence[str], by_line: Seq
     return merge_totals(dated, [*by, *months, *fact_keys])
 
 
-def customer_days(star: SalesStar) -> DataFrame:
+def line_grain(star: SalesStar) -> DataFrame:
+    """Clean lines combined per (customer name or NULL, date, product attributes), stored.
+
+    One map-side-combined aggregate that customer days, customer products, the
+    customer names and the latest date can all derive from. Each of those prunes a
+    different set of its columns, so Spark would plan one scan of the lines per
+    use; the aggregate is therefore checkpointed once (a reliable checkpoint in
+    the session's shared checkpoint folder, which also cuts the lineage back to
+    the raw text) and every use reads the stored rows.
+    """
+    if "_line_grain" in star.__dict__:
+        return star.__dict__["_line_grain"]
+    margin = star_ops.line_margin(F.col("lucro"), F.col("receita"))
+    grain = star.clean.groupBy(
+        F.when(F.col("nome_completo").isNotNull(), trim_spaces("nome_completo")).alias("_nome"),
+        F.col("data_venda").alias("data_id"),
+        trim_spaces("produto").alias("_p"),
+        trim_spaces(F.coalesce("categoria", F.lit(""))).alias("_g"),
+        trim_spaces(F.coalesce("marca", F.lit(""))).alias("_m"),
+    ).agg(*_day_sums(F.col("receita"), F.col("lucro"), F.col("quantidade"), margin))
+    shared_root(star.clean.sparkSession)
+    grain = grain.checkpoint(eager=True)
+    star.__dict__["_line_grain"] = grain
+    return grain
+
+
+def _merge_day_sums(df: DataFrame, keys: list) -> DataFrame:
+    return df.groupBy(*keys).agg(
+        F.sum("n").alias("n"),
+        F.sum("receita").alias("receita"),
+        F.sum("receita_n").alias("receita_n"),
+        F.sum("lucro").alias("lucro"),
+        F.sum("quantidade").alias("quantidade"),
+        F.sum("margem").alias("margem"),
+        F.sum("margem_n").alias("margem_n"),
+    )
+
+
+def customer_days(star: SalesStar, grain: DataFrame | None = None) -> DataFrame:
     """Lines with a customer combined per (customer, sale date), with the sums features need.
 
     Columns: sk_cliente, data_id, ano, mes, n, receita, receita_n, lucro,
-    quantidade, margem, margem_n.
+    quantidade, margem, margem_n. ``grain`` may pass the stored per-line-grain
+    aggregate (see :func:`line_grain`) to derive the days from it.
     """
-    if star.has_clean_lines:
+    if grain is not None:
+        per = _merge_day_sums(grain.where(F.col("_nome").isNotNull()), ["_nome", "data_id"])
+        per = per.withColumn("sk_cliente", F.md5("_nome")).drop("_nome")
+    elif star.has_clean_lines:
         lines = star.clean.where(F.col("nome_completo").isNotNull())
         margin = star_ops.line_margin(F.col("lucro"), F.col("receita"))
         per = lines.groupBy(trim_spaces("nome_completo").alias("_nome"), F.col("data_venda").alias("data_id")).agg(
@@ -215,6 +258,14 @@ def customer_days(star: SalesStar) -> DataFrame:
     return per.withColumn("ano", F.year("data_id")).withColumn("mes", F.month("data_id"))
 
 
+def customer_names(star: SalesStar, grain: DataFrame | None = None) -> DataFrame:
+    """The customer dimension (sk_cliente, nome_completo)."""
+    if grain is not None:
+        names = grain.where(F.col("_nome").isNotNull()).select("_nome").distinct()
+        return names.select(F.md5("_nome").alias("sk_cliente"), F.col("_nome").alias("nome_completo"))
+    return star.dim_customer
+
+
 def _day_sums(receita: Column, lucro: Column, quantidade: Column, margem: Column) -> list[Column]:
     return [
         F.count(F.lit(1)).alias("n"),
@@ -227,8 +278,11 @@ def _day_sums(receita: Column, lucro: Column, quantidade: Column, margem: Column
     ]
 
 
-def customer_products(star: SalesStar) -> DataFrame:
+def customer_products(star: SalesStar, grain: DataFrame | None = None) -> DataFrame:
     """Distinct (sk_cliente, sk_produto) pairs of lines with a customer."""
+    if grain is not None:
+        per = grain.where(F.col("_nome").isNotNull()).select("_nome", "_p", "_g", "_m").distinct()
+        return per.select(F.md5("_nome").alias("sk_cliente"), surrogate_key("_p", "_g", "_m").alias("sk_produto")).distinct()
     if star.has_clean_lines:
         lines = star.clean.where(F.col("nome_completo").isNotNull())
         per = lines.groupBy(
@@ -241,8 +295,10 @@ def customer_products(star: SalesStar) -> DataFrame:
     return star.fact.where(F.col("sk_cliente").isNotNull()).select("sk_cliente", "sk_produto").distinct()
 
 
-def latest_sale_date(star: SalesStar) -> Column:
+def latest_sale_date(star: SalesStar, grain: DataFrame | None = None) -> Column:
     """Scalar subquery: the latest sale date over all fact lines."""
+    if grain is not None:
+        return grain.agg(F.max("data_id")).scalar()
     if star.has_clean_lines:
         return star.clean.agg(F.max("data_venda")).scalar()
     keys = star.fact.select("sk_data").distinct()
