@@ -10,7 +10,7 @@ bounded by the number of calendar months.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions.numeric import mean_rounded, percent
@@ -349,25 +349,43 @@ def approx_customers_by_month(star: SalesStar, lg_config_k: int = 14) -> DataFra
     )
 
 
-def approx_ticket_quantiles(star: SalesStar, accuracy: int = 10000) -> DataFrame:
-    """Estimated median and 90th percentile of line revenue per category (Greenwald-Khanna summaries).
+def approx_ticket_quantiles(star: SalesStar, k: int = 1000) -> DataFrame:
+    """Estimated median and 90th percentile of line revenue per category, from mergeable KLL sketches.
 
-    The rank error is at most 1/accuracy of the category's line count.
+    Revenue is sketched as whole cents per product attribute tuple (or per
+    product key over a stored star) on the map side; sketches merge per key,
+    go to every product row holding the key, and merge again per category, so
+    only sketches are shuffled. A sketch returns values it has seen, so each
+    estimate is a real line revenue; with ``k`` = 1000 the rank error is about
+    0.3% of the category's lines, and a sketch holding fewer than ``k`` values
+    is exact.
     """
-    lines = star.fact.where(F.col("receita").isNotNull()).select("sk_produto", "receita")
-    named = lines.join(star.dim_product.select("sk_produto", "categoria"), "sk_produto")
-    q = F.percentile_approx("receita", [0.5, 0.9], accuracy)
-    return (
-        named.groupBy("categoria")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("linhas"), q.alias("_q"))
-        .select(
-            "categoria",
-            "linhas",
-            F.col("_q")[0].cast("decimal(10,2)").alias("receita_p50"),
-            F.col("_q")[1].cast("decimal(10,2)").alias("receita_p90"),
-        )
-        .orderBy("categoria")
+    cents = (F.col("receita") * F.lit(100)).cast("long")
+    sketch = F.kll_sketch_agg_bigint(cents, k).alias("_s")
+    if star.has_clean_lines:
+        lines = star.clean.where(F.col("receita").isNotNull())
+        per_tuple = lines.groupBy(
+            trim_spaces("produto").alias("produto"),
+            trim_spaces("categoria").alias("categoria"),
+            trim_spaces("marca").alias("marca"),
+        ).agg(sketch, F.count(F.lit(1)).alias("_n"))
+        keyed = per_tuple.withColumn("sk_produto", surrogate_key("produto", "categoria", "marca"))
+        per_key = keyed.groupBy("sk_produto").agg(F.kll_merge_agg_bigint("_s", k).alias("_s"), F.sum("_n").alias("_n"))
+        rows = keyed.select("sk_produto", "categoria")
+    else:
+        per_key = star.fact.where(F.col("receita").isNotNull()).groupBy("sk_produto").agg(sketch, F.count(F.lit(1)).alias("_n"))
+        rows = star.dim_product.select("sk_produto", "categoria")
+    by_category = per_key.join(rows, "sk_produto").groupBy("categoria").agg(
+        F.kll_merge_agg_bigint("_s", k).alias("_s"), F.sum("_n").cast("bigint").alias("linhas")
     )
+    step = F.lit(0.01).cast("decimal(3,2)")
+
+    def quantile(q: float) -> Column:
+        return (F.kll_sketch_get_quantile_bigint("_s", F.lit(q)) * step).cast("decimal(10,2)")
+
+    return by_category.select(
+        "categoria", "linhas", quantile(0.5).alias("receita_p50"), quantile(0.9).alias("receita_p90")
+    ).orderBy("categoria")
 
 
 def approx_top_products(star: SalesStar, min_share: float = 0.01) -> DataFrame:

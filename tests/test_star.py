@@ -78,3 +78,23 @@ def test_results_survive_repartitioning(spark, small_dir):
     b = SalesStar.from_raw(raw)
     assert _same(reports.customer_share(a), reports.customer_share(b))
     assert _same(propensity.customer_features(a), propensity.customer_features(b))
+
+
+def test_ticket_quantiles_within_rank_error(spark, data_root):
+    star = SalesStar.from_data_dir(spark, f"{data_root}/sf0.01")
+    got = {r["categoria"]: r for r in reports.approx_ticket_quantiles(star).collect()}
+    lines = star.fact.where(F.col("receita").isNotNull()).join(star.dim_product, "sk_produto")
+    values: dict[str, list] = {}
+    for r in lines.select("categoria", "receita").collect():
+        values.setdefault(r["categoria"], []).append(r["receita"])
+    assert set(got) == set(values)
+    for cat, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert got[cat]["linhas"] == n
+        tol = max(1, 0.01 * n)
+        for q, col in [(0.5, "receita_p50"), (0.9, "receita_p90")]:
+            v = got[cat][col]
+            positions = [i for i, x in enumerate(vals) if x == v]
+            assert positions, (cat, col, v)
+            assert min(abs(p - q * n) for p in positions) <= tol + 1
