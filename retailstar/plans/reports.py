@@ -2,8 +2,9 @@
 
 Each report takes a :class:`~retailstar.plans.star_model.SalesStar` and returns a
 lazy DataFrame. Reports group through a dimension with
-:func:`~retailstar.operators.metrics.totals_through`, so the fact is combined
-per key on the map side before anything joins or shuffles at line volume.
+:func:`~retailstar.plans.star_model.star_totals`, so lines are combined per
+dimension attribute set (or per key) on the map side before anything joins or
+shuffles at line volume.
 Windows without a partition run only on monthly aggregates, whose size is
 bounded by the number of calendar months.
 """

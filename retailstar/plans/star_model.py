@@ -20,7 +20,7 @@ from retailstar.operators import star as star_ops
 from retailstar.functions.calendar import month_name_pt
 from retailstar.functions.keys import surrogate_key
 from retailstar.functions.text import trim_spaces
-from retailstar.operators.metrics import merge_totals, partial_totals, rollup_lines, totals_through
+from retailstar.operators.metrics import merge_totals, partial_totals, rollup_lines
 from retailstar.sources import erp
 from retailstar.sources.storage import shared_root
 
