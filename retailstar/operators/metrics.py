@@ -121,7 +121,14 @@ def rollup_lines(
     part = partial_totals(sel, [*names, *line_names])
     if key is None:
         return merge_totals(part, [*by, *line_names])
+    # Every tuple holding a key, attached to each of the key's rows by a window
+    # over the key: partitions hold the few tuples that share a key, and the
+    # plan stays one lineage over one read of the lines.
     keyed = part.withColumn("_k", key(*[F.col(n) for n in names]))
-    per_key = merge_totals(keyed, ["_k", *line_names])
-    dim_rows = keyed.select("_k", *names).distinct()
-    return merge_totals(per_key.join(dim_rows, "_k"), [*by, *line_names])
+    tuples = keyed.withColumn("_rows", F.collect_set(F.struct(*names)).over(Window.partitionBy("_k")))
+    measures = list(_PARTIALS)
+    per_key = tuples.groupBy("_k", *line_names).agg(
+        *[F.sum(m).alias(m) for m in measures], F.first("_rows").alias("_rows")
+    )
+    spread_rows = per_key.select(*line_names, *measures, F.explode("_rows").alias("_t")).select("_t.*", *line_names, *measures)
+    return merge_totals(spread_rows, [*by, *line_names])

@@ -126,11 +126,11 @@ def customer_share(star: SalesStar) -> DataFrame:
     included, so the shares may sum to less than 100.
     """
     total = star.fact.agg(F.sum("receita").cast(MONEY)).scalar()
-    t = _by_customer(star)
+    t = _by_customer(star).withColumn("_t", total)
     return t.select(
         "nome_completo",
         F.col("receita_total").alias("receita_cliente"),
-        percent(F.col("receita_total"), total).alias("participacao_percentual"),
+        percent(F.col("receita_total"), F.col("_t")).alias("participacao_percentual"),
     ).orderBy(F.col("receita_cliente").desc(), "nome_completo")
 
 
@@ -399,7 +399,8 @@ def approx_top_products(star: SalesStar, min_share: float = 0.01) -> DataFrame:
     t = _by_product_name(star).select("produto", "linhas")
     total = t.agg(F.sum("linhas")).scalar()
     return (
-        t.where(F.col("linhas") >= total * F.lit(min_share))
+        t.withColumn("_n", total)
+        .where(F.col("linhas") >= F.col("_n") * F.lit(min_share))
         .select("produto", F.col("linhas").cast("bigint").alias("linhas_aprox"))
         .orderBy(F.col("linhas_aprox").desc(), "produto")
     )

@@ -98,3 +98,26 @@ def test_ticket_quantiles_within_rank_error(spark, data_root):
             positions = [i for i, x in enumerate(vals) if x == v]
             assert positions, (cat, col, v)
             assert min(abs(p - q * n) for p in positions) <= tol + 1
+
+
+def test_shared_product_keys_count_under_every_row(spark):
+    # Made-up lines: two product tuples whose pipe-joined text is equal share one key.
+    from retailstar.sources.erp import SALE_ROWS_SCHEMA
+
+    rows = [
+        ("f.csv", 1, "2024-01-02", "a|b", "c", "10.00", "5.00", "m", "1", "Silva, Ana", "Brasil - América do Sul", None),
+        ("f.csv", 2, "2024-02-03", "a", "b|c", "20.00", "5.00", "m", "1", "Silva, Ana", "Brasil - América do Sul", None),
+        ("f.csv", 3, "2024-02-03", "z", "c", "1.00", "0.50", "m", "1", "Costa, Rui", "Portugal - Europa", None),
+    ]
+    derived = SalesStar.from_raw(spark.createDataFrame(rows, SALE_ROWS_SCHEMA))
+    stored = SalesStar.from_tables({
+        "fact_sales": derived.fact, "dim_customer": derived.dim_customer, "dim_product": derived.dim_product,
+        "dim_location": derived.dim_location, "dim_calendar": derived.dim_calendar,
+    })
+    by_cat = {r["categoria"]: r["faturamento"] for r in reports.revenue_by_category(derived).collect()}
+    assert {k: str(v) for k, v in by_cat.items()} == {"c": "31.00", "b|c": "30.00"}
+    for name in ["revenue_by_category", "revenue_by_category_month", "top_products_revenue", "brand_share_by_category",
+                 "loss_making_products", "approx_top_products"]:
+        assert _same(getattr(reports, name)(derived), getattr(reports, name)(stored)), name
+    assert _same(propensity.customer_category_preferences(derived), propensity.customer_category_preferences(stored))
+    assert _same(reports.approx_ticket_quantiles(derived), reports.approx_ticket_quantiles(stored))
