@@ -4,9 +4,9 @@ A triggered run is a Structured Streaming query with ``availableNow``: it takes
 every file the checkpoint has not recorded, then stops, so a rerun with no new
 file appends nothing. Each micro-batch binds columns by each file's header,
 types the fields and appends to the raw table under its own batch folder;
-a batch replayed after a failure overwrites that folder instead of adding
-its lines twice. ``maxFilesPerTrigger`` bounds the files per micro-batch, which
-bounds the header table each batch broadcasts.
+a batch replayed after a failure finds that folder committed and adds nothing.
+``maxFilesPerTrigger`` bounds the files per micro-batch, which bounds the
+header table each batch broadcasts.
 """
 
 from __future__ import annotations
@@ -51,10 +51,25 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     return typed_from_lines(erp.csv_line_reader(spark).csv(folder))
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a completed Spark write left its ``_SUCCESS`` marker in ``path``."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def append_batch(batch: DataFrame, batch_id: int, raw_path: str) -> None:
-    """Write one micro-batch of typed rows under its own batch folder (idempotent on replay)."""
-    out = batch.select(*TYPED_COLUMNS, "source_file")
-    out.write.mode("overwrite").parquet(f"{raw_path}/{BATCH_COLUMN}={batch_id}")
+    """Write one micro-batch of typed rows under its own batch folder, exactly once.
+
+    A batch replayed after a failure finds its folder committed and writes
+    nothing, so streams reading the raw table never see its lines twice; a
+    write that failed before committing left only hidden temporary files and is
+    redone in full.
+    """
+    target = f"{raw_path}/{BATCH_COLUMN}={batch_id}"
+    if committed(batch.sparkSession, target):
+        return
+    batch.select(*TYPED_COLUMNS, "source_file").write.mode("overwrite").parquet(target)
 
 
 def start_ingest(

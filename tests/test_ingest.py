@@ -70,3 +70,13 @@ def test_running_aggregates_match_batch(spark, scratch):
     got_act = aggregates.read_customer_activity(spark, activity).drop("sk_cliente")
     assert got_act.exceptAll(want_act).count() == 0 and want_act.exceptAll(got_act).count() == 0
     assert {r["linhas"] for r in got_act.collect()} == {6, 8}
+
+
+def test_replayed_batch_writes_nothing_new(spark, scratch):
+    raw = f"{scratch}/raw"
+    typed = standardize(edge_rows(spark), carry=("source_file",))
+    ingest.append_batch(typed, 0, raw)
+    first = sorted(os.listdir(f"{raw}/ingest_batch=0"))
+    ingest.append_batch(typed, 0, raw)
+    assert sorted(os.listdir(f"{raw}/ingest_batch=0")) == first
+    assert ingest.read_raw(spark, raw).count() == 15
