@@ -122,3 +122,42 @@ def fact_sales(clean: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         *[F.col(c) for c in extra],
     )
     return apply_rules(fact, fact_rules())
+
+
+def fact_sales_by_lookup(
+    clean: DataFrame, calendar: DataFrame, customers: DataFrame, locations: DataFrame
+) -> DataFrame:
+    """The sales fact with calendar, customer and location keys looked up by left joins.
+
+    Each key is found by joining the hash of the line's own value to the
+    dimension's key, so a line with no match keeps a NULL key. It gives the same
+    rows as :func:`fact_sales`, which computes the keys directly and needs no
+    join; it is kept for facts whose dimensions carry keys not derivable from
+    the line.
+    """
+    lines = clean.select(
+        "*",
+        date_key("data_venda").alias("_dk"),
+        customer_key(F.col("nome_completo")).alias("_ck"),
+        location_key(F.col("pais"), F.col("continente")).alias("_lk"),
+    )
+    cal = calendar.select(F.col("sk_data").alias("_dk"), "sk_data", F.col("mes").alias("_mes"), F.col("nome_mes").alias("_nome_mes"))
+    cus = customers.select(F.col("sk_cliente").alias("_ck"), "sk_cliente")
+    loc = locations.select(F.col("sk_localidade").alias("_lk"), "sk_localidade").distinct()
+    j = lines.join(cal, "_dk", "left").join(cus, "_ck", "left").join(loc, "_lk", "left")
+    produto, categoria, marca = (F.col(c) for c in ("produto", "categoria", "marca"))
+    fact = j.select(
+        "sk_data",
+        product_key(produto, F.coalesce(categoria, F.lit("")), F.coalesce(marca, F.lit(""))).alias("sk_produto"),
+        "sk_cliente",
+        "sk_localidade",
+        "quantidade",
+        "preco_unitario",
+        "custo_unitario",
+        "receita",
+        "lucro",
+        line_margin(F.col("lucro"), F.col("receita")).alias("margem_percentual"),
+        F.col("_mes").alias("mes"),
+        F.col("_nome_mes").alias("nome_mes"),
+    )
+    return apply_rules(fact, fact_rules())

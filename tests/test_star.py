@@ -121,3 +121,11 @@ def test_shared_product_keys_count_under_every_row(spark):
         assert _same(getattr(reports, name)(derived), getattr(reports, name)(stored)), name
     assert _same(propensity.customer_category_preferences(derived), propensity.customer_category_preferences(stored))
     assert _same(reports.approx_ticket_quantiles(derived), reports.approx_ticket_quantiles(stored))
+
+
+def test_join_free_fact_equals_left_lookups(spark, small_dir):
+    from retailstar.operators.star import fact_sales_by_lookup
+
+    star = SalesStar.from_data_dir(spark, small_dir)
+    looked_up = fact_sales_by_lookup(star.clean, star.dim_calendar, star.dim_customer, star.dim_location)
+    assert _same(star.fact, looked_up)
