@@ -29,29 +29,41 @@ def typed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _star(spark, data_dir).typed.select(*clean_ops.TYPED_COLUMNS)
 
 
+def _stored(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """Overwrite ``table`` under a fresh folder of the shared root and read it back."""
+    path = f"{new_workspace(spark, table)}/{table}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean sale lines under the eight named rules."""
-    return _star(spark, data_dir).clean_lines
+    """Clean sale lines under the eight named rules, stored (overwrite) and read back."""
+    return _stored(spark, _star(spark, data_dir).clean_lines, "clean_sales")
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).dim_customer
+    """Customer dimension, stored (overwrite) and read back."""
+    return _stored(spark, _star(spark, data_dir).dim_customer, "dim_customer")
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).dim_product
+    """Product dimension, stored (overwrite) and read back."""
+    return _stored(spark, _star(spark, data_dir).dim_product, "dim_product")
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).dim_location
+    """Location dimension, stored (overwrite) and read back."""
+    return _stored(spark, _star(spark, data_dir).dim_location, "dim_location")
 
 
 def dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).dim_calendar
+    """Calendar dimension, stored (overwrite) and read back."""
+    return _stored(spark, _star(spark, data_dir).dim_calendar, "dim_calendar")
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).fact
+    """Sales fact, stored (overwrite) and read back."""
+    return _stored(spark, _star(spark, data_dir).fact, "fact_sales")
 
 
 # Business reports -----------------------------------------------------------
