@@ -16,8 +16,3 @@ def month_name_pt(d: Column | str) -> Column:
     """Portuguese name of the month of a date."""
     d = F.col(d) if isinstance(d, str) else d
     return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES_PT]), F.month(d))
-
-
-def month_index(year: Column, month: Column) -> Column:
-    """Months since year 0, so consecutive calendar months differ by one."""
-    return year * F.lit(12) + month

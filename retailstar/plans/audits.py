@@ -17,7 +17,6 @@ from retailstar.functions.keys import surrogate_key
 from retailstar.functions.text import trim_spaces
 from retailstar.operators.star import line_margin
 from retailstar.plans.star_model import SalesStar
-from retailstar.sources import erp
 
 
 def flagged_lines(typed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -227,7 +226,3 @@ def name_parse_failures(star: SalesStar) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("receita").cast(MONEY).alias("receita_total"))
         .orderBy("field", F.col("lines").desc(), "raw_value")
     )
-
-
-def read_files(spark, data_dir: str) -> DataFrame:
-    return erp.read_drop_files(spark, data_dir)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailstar.operators import clean as clean_ops
 from retailstar.plans import audits, propensity, replay, reports
 from retailstar.plans.star_model import SalesStar
 from retailstar.sources import erp
@@ -24,11 +23,6 @@ def _star(spark: SparkSession, data_dir: str) -> SalesStar:
 # Typed and clean lines, dimensions and fact ---------------------------------
 
 
-def typed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed raw lines of every landed ERP line, stamped with the ingestion time."""
-    return _star(spark, data_dir).typed.select(*clean_ops.TYPED_COLUMNS)
-
-
 def _stored(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     """Overwrite ``table`` under a fresh folder of the shared root and read it back."""
     path = f"{new_workspace(spark, table)}/{table}"

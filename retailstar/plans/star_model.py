@@ -20,7 +20,7 @@ from retailstar.operators import star as star_ops
 from retailstar.functions.calendar import month_name_pt
 from retailstar.functions.keys import surrogate_key
 from retailstar.functions.text import trim_spaces
-from retailstar.operators.metrics import merge_totals, partial_totals, rollup_lines
+from retailstar.operators.metrics import merge_totals, partial_totals, rollup_lines, totals_through
 from retailstar.sources import erp
 from retailstar.sources.storage import shared_root
 
@@ -184,6 +184,8 @@ def star_totals(star: SalesStar, dimension: str, by: Sequence[str], by_line: Seq
     fact_keys = ["sk_cliente"] if by_customer else []
     if by_customer:
         fact = fact.where(F.col("sk_cliente").isNotNull())
+    if not months and not fact_keys:
+        return totals_through(fact, key_col, _dimension_frame(star, dimension), by)
     if not months:
         part = partial_totals(fact, [key_col, *fact_keys])
         joined = part.join(_dimension_frame(star, dimension).select(key_col, *by), key_col)
