@@ -54,3 +54,14 @@ def test_leaderboard_scores_and_reload(spark, workspace):
     assert deciles.agg(F.sum("customers")).first()[0] == n
     first = sorted(scores.collect())
     assert sorted(workspace.purchase_scores().collect()) == first  # the reloaded model scores the same
+
+
+def test_forward_model_ranks_held_out_customers(spark, small_dir):
+    scored = propensity.forward_propensity(spark, SalesStar.from_data_dir(spark, small_dir))
+    rows = [(r["label"], r["purchase_probability"]) for r in scored.where("split = 'test'").collect()]
+    pos = [p for label, p in rows if label == 1]
+    neg = [p for label, p in rows if label == 0]
+    assert pos and neg
+    wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
+    assert wins / (len(pos) * len(neg)) >= 0.65
+    assert scored.count() == scored.select("sk_cliente").distinct().count()
