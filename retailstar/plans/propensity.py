@@ -45,8 +45,9 @@ def forward_labels(star: SalesStar) -> DataFrame:
 
 
 def customer_category_preferences(star: SalesStar) -> DataFrame:
-    by_category = star_totals(star, "product", ["categoria"], ["sk_cliente"]).select("sk_cliente", "categoria", "linhas")
-    by_brand = star_totals(star, "product", ["marca"], ["sk_cliente"]).select("sk_cliente", "marca", "linhas")
+    both = star_totals(star, "product", ["categoria", "marca"], ["sk_cliente"]).select("sk_cliente", "categoria", "marca", "linhas")
+    by_category = both.groupBy("sk_cliente", "categoria").agg(F.sum("linhas").alias("linhas"))
+    by_brand = both.groupBy("sk_cliente", "marca").agg(F.sum("linhas").alias("linhas"))
     return feat.customer_category_preferences(by_category, by_brand)
 
 
