@@ -80,3 +80,22 @@ def test_replayed_batch_writes_nothing_new(spark, scratch):
     ingest.append_batch(typed, 0, raw)
     assert sorted(os.listdir(f"{raw}/ingest_batch=0")) == first
     assert ingest.read_raw(spark, raw).count() == 15
+
+
+def test_header_binding_when_a_file_spans_several_splits(spark, scratch):
+    folder = f"{scratch}/drop"
+    body = edge_csv(SWAPPED, [0, 1, 5, 3, 4, 2, 6, 7, 8, 9]).split("\n", 1)[1]
+    _drop(folder, "big.csv", SWAPPED + "\n" + body * 200)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        lines = ingest.erp.csv_line_reader(spark).csv(folder)
+        assert lines.rdd.getNumPartitions() > 3
+        got = ingest.read_drop_folder(spark, folder).select(*TYPED_COLUMNS).drop("ingested_timestamp")
+        assert got.count() == 15 * 200
+        want = _expected(spark)
+        got_counts = got.groupBy(*want.columns).count()
+        want_counts = want.groupBy(*want.columns).count().withColumn("count", F.col("count") * 200)
+        assert got_counts.exceptAll(want_counts).count() == 0 and want_counts.exceptAll(got_counts).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
