@@ -64,114 +64,142 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten product names with the highest revenue; all variants of a name pool."""
     return reports.top_products_revenue(_star(spark, data_dir))
 
 
 def top_products_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten product names with the highest profit."""
     return reports.top_products_profit(_star(spark, data_dir))
 
 
 def top_products_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten product names with the highest margin among names with positive revenue."""
     return reports.top_products_margin(_star(spark, data_dir))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per category, highest first."""
     return reports.revenue_by_category(_star(spark, data_dir))
 
 
 def revenue_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per brand, highest first."""
     return reports.revenue_by_brand(_star(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten customers with the highest revenue."""
     return reports.top_customers(_star(spark, data_dir))
 
 
 def customer_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's revenue and its share of the revenue of all fact lines."""
     return reports.customer_share(_star(spark, data_dir))
 
 
 def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who bought on more than one distinct day."""
     return reports.repeat_customers(_star(spark, data_dir))
 
 
 def average_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's revenue, line count and revenue per line."""
     return reports.average_ticket(_star(spark, data_dir))
 
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per country; a country seen with two continents pools both."""
     return reports.revenue_by_country(_star(spark, data_dir))
 
 
 def profit_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit per continent."""
     return reports.profit_by_continent(_star(spark, data_dir))
 
 
 def margin_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, profit and margin per country with positive revenue."""
     return reports.margin_by_country(_star(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and profit per calendar month with sales, in time order."""
     return reports.monthly_trend(_star(spark, data_dir))
 
 
 def seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and mean line revenue per month of the year, years pooled."""
     return reports.seasonality(_star(spark, data_dir))
 
 
 def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue with the previous month that has sales and the growth from it."""
     return reports.month_over_month(_star(spark, data_dir))
 
 
 def quarterly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, profit and line count per calendar quarter."""
     return reports.quarterly_revenue(_star(spark, data_dir))
 
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue against the same month a year earlier."""
     return reports.year_over_year(_star(spark, data_dir))
 
 
 def revenue_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and profit per category and calendar month."""
     return reports.revenue_by_category_month(_star(spark, data_dir))
 
 
 def category_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, monthly revenue against the category's previous month with sales."""
     return reports.category_month_over_month(_star(spark, data_dir))
 
 
 def profit_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit and revenue per country and calendar month."""
     return reports.profit_by_country_month(_star(spark, data_dir))
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three highest-revenue product names within each category, ranked 1..3."""
     return reports.top_products_by_category(_star(spark, data_dir))
 
 
 def loss_making_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names with negative total profit, with loss-making and all line counts."""
     return reports.loss_making_products(_star(spark, data_dir))
 
 
 def new_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers making their first purchase in each month, and their spend in it."""
     return reports.new_customers_by_month(_star(spark, data_dir))
 
 
 def brand_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's revenue in each category and its percentage of the category."""
     return reports.brand_share_by_category(_star(spark, data_dir))
 
 
 def customer_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and line count per customer and product key."""
     return reports.customer_product_totals(_star(spark, data_dir))
 
 
 def unmatched_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact lines and revenue per dimension key that is NULL, in one pass over the fact."""
     return reports.unmatched_fact_keys(_star(spark, data_dir))
 
 
 def product_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names held by two or more product rows, with the categories and brands they span."""
     return reports.product_key_variants(_star(spark, data_dir))
 
 
 def fact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A few fact lines, in no particular order, for a quick look."""
     return reports.fact_preview(_star(spark, data_dir))
 
 
@@ -179,6 +207,7 @@ def fact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines read, removed, failing each rule, dropped, kept and kept with overflow, in one pass."""
     return audits.quality_report(_star(spark, data_dir))
 
 
@@ -188,22 +217,27 @@ def rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and duplicated primary keys of the four dimensions."""
     return audits.key_audit(_star(spark, data_dir))
 
 
 def file_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dropped file: landing time, lines read, kept and dropped (header-only files give zeros)."""
     return audits.file_ingest_summary(_star(spark, data_dir), erp.read_drop_files(spark, data_dir))
 
 
 def duplicate_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of the ten CSV fields sent more than once, with copies, files and first landing."""
     return audits.duplicate_lines_report(erp.read_sale_rows(spark, data_dir), erp.read_drop_files(spark, data_dir))
 
 
 def late_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale month: clean lines and revenue, and those that landed more than N days late."""
     return audits.late_sales_by_month(_star(spark, data_dir), erp.read_drop_files(spark, data_dir))
 
 
 def name_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw customer and location texts that kept lines could not split, with lines and revenue."""
     return audits.name_parse_failures(_star(spark, data_dir))
 
 
@@ -211,54 +245,67 @@ def name_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table; over lines, its four inputs come from one stored per-line-grain aggregate."""
     return propensity.customer_features(_star(spark, data_dir))
 
 
 def customer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each customer: repeat buyer who bought within the last 60 days of the data."""
     return propensity.customer_labels(_star(spark, data_dir))
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 model inputs per customer, each divided by its sample standard deviation, not centred."""
     return propensity.scaled_features(_star(spark, data_dir))
 
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the seeded 80/20 split of labelled customers; count customers per split and label."""
     return propensity.PropensityWorkspace.create(spark, _star(spark, data_dir)).split_balance()
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the three classifiers, store the best pipeline, append the leaderboard and return it."""
     return propensity.PropensityWorkspace.create(spark, _star(spark, data_dir)).model_leaderboard()
 
 
 def purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every customer with the stored best model and overwrite the score table."""
     return propensity.PropensityWorkspace.create(spark, _star(spark, data_dir)).purchase_scores()
 
 
 def top_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten customers with the highest purchase probability, ties by key."""
     return propensity.top_prospects(purchase_scores(spark, data_dir))
 
 
 def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, observed label rate and mean probability per probability band."""
     return propensity.score_deciles(purchase_scores(spark, data_dir))
 
 
 def forward_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leak-free labels: history to 60 days before the data ends, labelled by a later purchase."""
     return propensity.forward_labels(_star(spark, data_dir))
 
 
 def forward_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leak-free model: history to a cut-off predicts a purchase in the next 60 days."""
     return propensity.forward_propensity(spark, _star(spark, data_dir))
 
 
 def customer_category_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: categories bought, and the preferred category and brand by line count."""
     return propensity.customer_category_preferences(_star(spark, data_dir))
 
 
 def customer_purchase_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: months with purchases and the least-squares slope of monthly line counts."""
     return propensity.customer_purchase_trend(_star(spark, data_dir))
 
 
 def customer_weekday_preference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: the preferred weekday and whether the customer buys at weekends."""
     return propensity.customer_weekday_preference(_star(spark, data_dir))
 
 
@@ -284,12 +331,15 @@ def monthly_revenue_restatements(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per calendar month, from mergeable HLL sketches."""
     return reports.approx_customers_by_month(_star(spark, data_dir))
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of line revenue per category, from mergeable KLL sketches."""
     return reports.approx_ticket_quantiles(_star(spark, data_dir))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names holding at least ``min_share`` of all joined sale lines, with line counts."""
     return reports.approx_top_products(_star(spark, data_dir))
