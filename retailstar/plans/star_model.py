@@ -2,6 +2,8 @@
 
 Nothing is computed when the bundle is made: each attribute is a lazy plan over
 the raw lines, and Spark prunes the columns and operators a job does not use.
+The one exception is :func:`line_grain`, which the customer feature table uses
+several times and therefore checkpoints when it is first asked for.
 A stored star (see :mod:`retailstar.plans.refresh`) can be wrapped the same way
 with :meth:`SalesStar.from_tables`.
 """
