@@ -295,6 +295,16 @@ GROUP BY field, raw_value"""
 APPROX_TOP_PRODUCTS_SQL = STAR_CTES + f"""SELECT produto, count(*) AS linhas_aprox {_BY_PRODUCT} GROUP BY produto
 HAVING count(*) >= 0.01 * (SELECT count(*) {_BY_PRODUCT})"""
 
+INGEST_RESTART_SQL = """WITH done AS (SELECT run_id, started_at FROM refresh_runs WHERE outcome = 'completed'),
+commits AS (
+  SELECT f.source_file,
+    (SELECT d.run_id FROM done d WHERE d.started_at >= f.landed_at ORDER BY d.started_at, d.run_id LIMIT 1) AS run_id
+  FROM erp_drop_files f),
+per_file AS (SELECT source_file, count(*) AS n FROM erp_sale_rows GROUP BY source_file)
+SELECT d.run_id, CAST(count(c.source_file) AS BIGINT) AS files, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS lines
+FROM done d LEFT JOIN commits c ON c.run_id = d.run_id LEFT JOIN per_file p ON p.source_file = c.source_file
+GROUP BY d.run_id"""
+
 #: Query name -> reference SQL, for the reports whose result SQL can state.
 REFERENCE_SQL = {
     "dim_customer": DIM_CUSTOMER_SQL,
@@ -335,4 +345,5 @@ REFERENCE_SQL = {
     "late_sales_by_month": LATE_SALES_BY_MONTH_SQL,
     "name_parse_failures": NAME_PARSE_FAILURES_SQL,
     "approx_top_products": APPROX_TOP_PRODUCTS_SQL,
+    "ingest_restart": INGEST_RESTART_SQL,
 }
