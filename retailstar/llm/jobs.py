@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailstar.llm import chat, licenses, mixing, sharding, token_store, urls
+from retailstar.llm import chat, decontamination, licenses, mixing, quality, sharding, similar_texts, token_store, urls
 from retailstar.sources.erp import read_table
 
 URL_RULES = [
@@ -49,3 +49,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of 1.5 times the corpus takes from each document, sources weighted 3, 1, 2."""
     return mixing.taken_words(read_table(spark, data_dir, "documents"), [3, 1, 2], share=1.5, max_epochs=2)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items, and where."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that have at least 75% of their five-word n-grams in common."""
+    return similar_texts.group_similar_texts(read_table(spark, data_dir, "documents"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simple counts and perplexity of every document, and whether it is good enough to keep."""
+    return quality.judge_quality(read_table(spark, data_dir, "documents"))

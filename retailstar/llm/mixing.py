@@ -87,3 +87,11 @@ def taken_words(docs: DataFrame, weights: list[float], share: float, max_epochs:
     """Per document: its size, its source's size and target, and the words the mix takes, repeats counted."""
     mixed = mix_sources(docs, weights, share, max_epochs)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.0, max_epochs: int = 2) -> DataFrame:
+    """The documents of the mix with all their columns, each row as often as the mix takes it."""
+    taken = mix_sources(docs, weights, share, max_epochs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+    repeated = docs.join(taken.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return repeated.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).select(*columns)
