@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailstar.llm import chat, decontamination, licenses, mixing, quality, sharding, similar_texts, token_store, urls
+from retailstar.llm import chat, decontamination, licenses, mixing, quality, repeats, sharding, similar_texts, token_store, urls
 from retailstar.sources.erp import read_table
 
 URL_RULES = [
@@ -64,3 +64,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simple counts and perplexity of every document, and whether it is good enough to keep."""
     return quality.judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without passages of 50 bytes or more that earlier documents have."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents"))
