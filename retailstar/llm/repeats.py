@@ -23,7 +23,7 @@ from retailstar.sources.storage import shared_root
 
 KGRAM = 20
 #: Text of one chunk, in bytes, and the number of chunks for each range of names.
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 4 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * BASE)
