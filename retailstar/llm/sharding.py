@@ -108,14 +108,15 @@ def sharded_documents(docs: DataFrame, shards: int, dimensions: tuple[str, ...]
     Written as they are, they give one file per shard. Rows with the same id, such as repeats of
     a mix, take neighbouring slots. Input columns named ``shard`` or ``slot`` are replaced.
     """
-    docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")])
+    columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")]
     metadata = document_metadata(docs).groupBy("doc_id").agg(*[F.min(d).alias(d) for d in dimensions], F.count("*").alias("_rows"))
     on_curve = metadata.select("doc_id", "_rows", curve_column(metadata, list(dimensions)).alias("_curve"))
-    starts = running_totals(on_curve, [F.col("_curve"), F.col("doc_id")], _start="_rows")
-    starts = starts.select(F.col("doc_id").alias("_id"), "_start")
-    joined = docs.join(starts, F.col("doc_id").eqNullSafe(F.col("_id")))
-    copy = F.row_number().over(Window.partitionBy("_id").orderBy("_start")) - 1
+    known_id = F.coalesce(F.col("doc_id"), F.lit(-1)).alias("_id"), F.col("doc_id").isNull().alias("_none")
+    starts = running_totals(on_curve, [F.col("_curve"), F.col("doc_id")], _start="_rows").select(*known_id, "_start")
+    # The join and the count of copies need the same partitions, so texts are exchanged once for both.
+    joined = docs.select(*columns, *known_id).join(starts, ["_id", "_none"])
+    copy = F.row_number().over(Window.partitionBy("_id", "_none").orderBy("_start")) - 1
     total = docs.agg(F.count("*").alias("_total"))
     numbered = joined.withColumn("_rank", F.col("_start") + copy)
-    spread = placed(numbered, F.col("_rank"), total, shards).select(*docs.columns, "shard", "slot")
+    spread = placed(numbered, F.col("_rank"), total, shards).select(*columns, "shard", "slot")
     return spread.repartitionById(shards, "shard").sortWithinPartitions("slot")
