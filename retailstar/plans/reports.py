@@ -337,7 +337,8 @@ def approx_customers_by_month(star: SalesStar, lg_config_k: int = 14) -> DataFra
     5%, and an empty sketch estimates 0.
     """
     if star.has_clean_lines:
-        who = F.when(F.col("nome_completo").isNotNull(), trim_spaces("nome_completo"))
+        # A sketch ignores empty text, so a sign stands before each name.
+        who = F.when(F.col("nome_completo").isNotNull(), F.concat(F.lit("="), trim_spaces("nome_completo")))
         per_day = star.clean.groupBy("data_venda").agg(F.hll_sketch_agg(who, lg_config_k).alias("_sketch"))
         dated = per_day.select(F.year("data_venda").alias("ano"), F.month("data_venda").alias("mes"), "_sketch")
     else:
@@ -372,11 +373,9 @@ def approx_ticket_quantiles(star: SalesStar, k: int = 1000) -> DataFrame:
         ).agg(sketch, F.count(F.lit(1)).alias("_n"))
         keyed = per_tuple.withColumn("sk_produto", surrogate_key("produto", "categoria", "marca"))
         per_key = keyed.groupBy("sk_produto").agg(F.kll_merge_agg_bigint("_s", k).alias("_s"), F.sum("_n").alias("_n"))
-        rows = keyed.select("sk_produto", "categoria")
     else:
         per_key = star.fact.where(F.col("receita").isNotNull()).groupBy("sk_produto").agg(sketch, F.count(F.lit(1)).alias("_n"))
-        rows = star.dim_product.select("sk_produto", "categoria")
-    by_category = per_key.join(rows, "sk_produto").groupBy("categoria").agg(
+    by_category = per_key.join(star.dim_product.select("sk_produto", "categoria"), "sk_produto").groupBy("categoria").agg(
         F.kll_merge_agg_bigint("_s", k).alias("_s"), F.sum("_n").cast("bigint").alias("linhas")
     )
     step = F.lit(0.01).cast("decimal(3,2)")

@@ -161,8 +161,9 @@ def star_totals(star: SalesStar, dimension: str, by: Sequence[str], by_line: Seq
     """Fact totals grouped by dimension attributes ``by`` and line keys ``by_line``.
 
     ``by_line`` holds calendar parts (``data_id``, ``ano``, ``mes``, ...) and may
-    hold ``sk_cliente``, which keeps only lines with a customer. Over clean lines,
-    one map-side-combined aggregate by the dimension's own attributes yields both
+    hold ``sk_cliente``, which keeps only lines with a customer. Totals per customer
+    are combined per customer and dimension key, then joined to the dimension, so no
+    task gathers the customers of a popular product. Other totals over clean lines: one map-side-combined aggregate by the dimension's own attributes yields both
     the dimension and its totals, so the lines are read once and MD5 keys are
     computed per group, not per line; over a stored star, the fact is combined
     per key and joined to the stored dimensions. Both give what a keyed inner
@@ -170,17 +171,10 @@ def star_totals(star: SalesStar, dimension: str, by: Sequence[str], by_line: Seq
     """
     by_customer = "sk_cliente" in by_line
     months = [c for c in by_line if c != "sk_cliente"]
-    if star.has_clean_lines:
+    if star.has_clean_lines and not by_customer:
         attrs, key, present = _dimension_spec(dimension, by)
         parts = _calendar_parts(F.col("data_venda"))
-        line_keys = {n: parts[n] for n in months}
-        if by_customer:
-            line_keys["_nome"] = trim_spaces("nome_completo")
-            present = present & F.col("nome_completo").isNotNull()
-        out = rollup_lines(star.clean, attrs, by, line_keys, key, present)
-        if by_customer:
-            out = out.withColumn("sk_cliente", F.md5("_nome")).drop("_nome")
-        return out
+        return rollup_lines(star.clean, attrs, by, {n: parts[n] for n in months}, key, present)
     key_col = _KEYS[dimension]
     fact = star.fact.where(F.col(key_col).isNotNull())
     fact_keys = ["sk_cliente"] if by_customer else []

@@ -42,27 +42,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan that yields fewer partitions than cores over all cores.
-
-    A table stored as one or a few row groups scans in that many tasks, and the
-    optimizer would push line-level filters into those few scan tasks. Such a
-    table is small by construction, so it is hashed by ``keys`` over the default
-    parallelism and cached: every core then parses and cleans lines, and later
-    jobs on the same table reuse the spread copy (rebuilt from the file if an
-    executor holding it is lost). A large table already scans in many
-    partitions and is returned unchanged, with no cache.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    spread_df = df.repartition(target, *keys) if keys else df.repartition(target)
-    return spread_df.cache()
-
-
 def read_sale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed ERP lines: one row per CSV data line, all ten fields as raw text."""
-    return spread(read_table(spark, data_dir, "erp_sale_rows"), "source_file", "line_no")
+    return read_table(spark, data_dir, "erp_sale_rows")
 
 
 def read_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +60,8 @@ def read_refresh_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_line_reader(spark: SparkSession, streaming: bool = False, **options: str):
     """A CSV reader that yields every line, header included, as ten positional text fields.
 
-    Fields are never trimmed and an empty field is NULL. ``source_file`` comes from a
+    Fields are never trimmed. A doubled quote inside a quoted field is one quote, a quoted empty
+    field is empty text, and a field with nothing between its commas is NULL. ``source_file`` comes from a
     ``source_file=<name>`` directory when the folder is laid out that way.
     """
     schema = POSITIONAL_SCHEMA
@@ -88,6 +71,9 @@ def csv_line_reader(spark: SparkSession, streaming: bool = False, **options: str
         .option("header", "false")
         .option("mode", "PERMISSIVE")
         .option("encoding", "UTF-8")
+        .option("escape", '"')
+        .option("nullValue", "\x00")
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
     )

@@ -5,6 +5,9 @@ every file the checkpoint has not recorded, then stops, so a rerun with no new
 file appends nothing. Each micro-batch binds columns by each file's header,
 types the fields and appends to the raw table under its own batch folder;
 a batch replayed after a failure finds that folder committed and adds nothing.
+Batch folders carry the id of their checkpoint, so several drop folders can
+feed one raw table. A new or reset checkpoint has a new id and knows no file:
+its first run appends every file of its folder, again if need be.
 ``maxFilesPerTrigger`` bounds the files per micro-batch, which bounds the
 header table each batch broadcasts.
 """
@@ -58,7 +61,12 @@ def committed(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
-def append_batch(batch: DataFrame, batch_id: int, raw_path: str) -> None:
+def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name that only this batch of this checkpoint has, the same when it is replayed."""
+    return f"{spark.read.json(f'{checkpoint}/metadata').first()['id']}-{batch_id}"
+
+
+def append_batch(batch: DataFrame, name: str, raw_path: str) -> None:
     """Write one micro-batch of typed rows under its own batch folder, exactly once.
 
     A batch replayed after a failure finds its folder committed and writes
@@ -66,7 +74,7 @@ def append_batch(batch: DataFrame, batch_id: int, raw_path: str) -> None:
     write that failed before committing left only hidden temporary files and is
     redone in full.
     """
-    target = f"{raw_path}/{BATCH_COLUMN}={batch_id}"
+    target = f"{raw_path}/{BATCH_COLUMN}={name}"
     if committed(batch.sparkSession, target):
         return
     batch.select(*TYPED_COLUMNS, "source_file").write.mode("overwrite").parquet(target)
@@ -85,7 +93,7 @@ def start_ingest(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         typed = typed_from_lines(batch, broadcast_headers=True)
-        append_batch(typed, batch_id, raw_path)
+        append_batch(typed, batch_name(batch.sparkSession, checkpoint, batch_id), raw_path)
 
     return (
         lines.writeStream.foreachBatch(process)

@@ -99,3 +99,33 @@ def test_header_binding_when_a_file_spans_several_splits(spark, scratch):
         assert got_counts.exceptAll(want_counts).count() == 0 and want_counts.exceptAll(got_counts).count() == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_two_drop_folders_feed_one_raw_table(spark, scratch):
+    raw = f"{scratch}/raw"
+    for name in ("a", "b"):
+        _drop(f"{scratch}/{name}", f"{name}.csv", edge_csv())
+        ingest.run_ingest(spark, f"{scratch}/{name}", raw, f"{scratch}/ckpt-{name}")
+    assert ingest.read_raw(spark, raw).groupBy("source_file").count().where("count = 15").count() == 2
+    ingest.run_ingest(spark, f"{scratch}/a", raw, f"{scratch}/ckpt-new")  # knows no file: takes a.csv again
+    assert ingest.read_raw(spark, raw).where("source_file = 'a.csv'").count() == 30
+
+
+def test_quoted_text_comes_back_unchanged(spark, scratch):
+    """The field texts are made up to hold every special sign of a CSV file."""
+    fields = ['2024-01-02', '"Monitor 24"" IPS"', '""', "10.50", "5.00", '"a, b"', "1", '"Silva, ""Ana"""', "", ""]
+    _drop(f"{scratch}/drop", "q.csv", HEADER + "\n" + ",".join(fields) + "\n")
+    row = ingest.read_drop_folder(spark, f"{scratch}/drop").first()
+    assert (row.produto, row.categoria, row.marca, row.cliente, row.localidade) == ('Monitor 24" IPS', "", "a, b", 'Silva, "Ana"', None)
+
+
+def test_activity_after_a_reset_checkpoint(spark, scratch):
+    raw, table = f"{scratch}/raw", f"{scratch}/activity"
+    for name in ("a.csv", "b.csv"):
+        _drop(f"{scratch}/drop", name, edge_csv())
+        ingest.run_ingest(spark, f"{scratch}/drop", raw, f"{scratch}/ckpt")
+        aggregates.await_run(aggregates.start_customer_activity(spark, raw, table, f"{scratch}/ack"))
+    before = aggregates.read_customer_activity(spark, table)
+    rows = sorted(map(tuple, before.collect()))
+    aggregates.await_run(aggregates.start_customer_activity(spark, raw, table, f"{scratch}/other"))
+    assert sorted(map(tuple, aggregates.read_customer_activity(spark, table).collect())) == rows
