@@ -10,11 +10,12 @@ suffixes are sorted to find the windows that they have in common.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,28 +29,36 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * BASE)
 
+DEALT = "chunk int, doc_id long, packed binary"
 ASKED = "range int, chunk int, names binary, segments binary"
 TOLD = "chunk int, earlier binary, wanted binary, segment binary, covered binary"
-SENT = "range int, chunk int, doc_ids binary, names binary, segments binary, lengths binary, text binary"
+SENT = "range int, chunk int, doc_ids binary, segments binary, lengths binary, text binary"
 CLEANED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
 class PrefixHashes:
-    """Polynomial hashes of any part of a text, from sums over its beginnings."""
+    """Polynomial hashes of any part of a text, from sums over its beginnings.
+
+    Texts of the given ``lengths`` may stand one after another. Powers start anew with each, so
+    their tables stay as short as the longest one.
+    """
 
     powers = inverses = np.ones(1, np.uint64)
 
-    def __init__(self, text: np.ndarray):
-        n = len(text) + 1
-        if n > len(PrefixHashes.powers):
-            size = 2 * n
-            PrefixHashes.powers = np.cumprod(np.append(np.uint64(1), np.full(size, BASE)))
-            PrefixHashes.inverses = np.cumprod(np.append(np.uint64(1), np.full(size, BASE_INVERSE)))
-        self.sums = np.zeros(n, np.uint64)
-        np.cumsum(BYTE_VALUES[text] * self.powers[: n - 1], out=self.sums[1:])
+    def __init__(self, text: np.ndarray, lengths: np.ndarray | None = None):
+        lengths = np.array([len(text)]) if lengths is None else lengths
+        longest = int(lengths.max(initial=0)) + 1
+        if longest > len(PrefixHashes.powers):
+            PrefixHashes.powers = np.cumprod(np.append(np.uint64(1), np.full(longest, BASE)))
+            PrefixHashes.inverses = np.cumprod(np.append(np.uint64(1), np.full(longest, BASE_INVERSE)))
+        self.places = np.arange(len(text), dtype=np.int32) - np.repeat(np.cumsum(lengths) - lengths, lengths).astype(np.int32)
+        self.sums = np.zeros(len(text) + 1, np.uint64)
+        np.take(self.powers, self.places, out=self.sums[1:])
+        self.sums[1:] *= BYTE_VALUES[text]
+        np.cumsum(self.sums, out=self.sums)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return (self.sums[ends] - self.sums[starts]) * self.inverses[starts]
+        return (self.sums[ends] - self.sums[starts]) * self.inverses[self.places[starts]]
 
 
 class Segments(NamedTuple):
@@ -99,11 +108,11 @@ def common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, length:
     return low
 
 
-def covered_windows(text: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    """Whether each window of ``length`` bytes also stands in a text with a smaller owner."""
+def covered_windows(text: np.ndarray, lengths: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    """Whether each window of ``length`` bytes also stands in a text with a smaller owner; ``lengths`` part the texts."""
     order = sorted_suffixes(text, starts, length)
     a, b = starts[order[:-1]], starts[order[1:]]
-    same = common_extension(PrefixHashes(text), a, b, length) == length
+    same = common_extension(PrefixHashes(text, lengths), a, b, length) == length
     for at in range(length):
         same &= text[a + at] == text[b + at]
     group = np.concatenate([[0], np.cumsum(~same)])
@@ -138,7 +147,8 @@ class Chunk:
         docs = docs.sort_by("doc_id")
         self.number = docs["chunk"][0].as_py()
         self.doc_ids = docs["doc_id"].to_numpy()
-        self.texts = [utf8(t.as_py()) for t in docs["text"]]
+        unpack = zstandard.ZstdDecompressor()
+        self.texts = [unpack.decompress(t.as_py()) for t in docs["packed"]]
         found = [text_segments(t, length) for t in self.texts]
         self.segments = Segments(*[np.concatenate(part) for part in zip(*found, strict=True)])
         self.bounds = np.cumsum([0, *[len(f.names) for f in found]])
@@ -171,23 +181,27 @@ def remove_repeats(docs: DataFrame, length: int = 50, chunk_bytes: int = CHUNK_B
     shares = [i / n for i in range(1, n)]
     cuts = np.array(docs.agg(F.percentile_approx("doc_id", shares, 100 * n)).first()[0] or [] if shares else [], np.int64)
 
-    @F.pandas_udf("int")
-    def chunk_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(cuts, ids.to_numpy(), side="left").astype(np.int32))
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor()
+        for batch in batches:
+            chunks = np.searchsorted(cuts, batch.column("doc_id").to_numpy(), side="left").astype(np.int32)
+            packed = pa.array([pack.compress(utf8(t.as_py())) for t in batch.column("text")], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(chunks), batch.column("doc_id"), packed], ["chunk", "doc_id", "packed"])
 
-    dealt = docs.select(chunk_of("doc_id").alias("chunk"), "doc_id", "text")
+    dealt = docs.mapInArrow(deal, DEALT)
 
     def ask(table: pa.Table) -> pa.Table:
         chunk = Chunk(table, length)
         names = chunk.segments.names[chunk.first]
         ranges = ranges_of(names, n)
-        rows = [(r, chunk.number, names[m].tobytes(), chunk.hashes[m].tobytes()) for r in np.unique(ranges) for m in [ranges == r]]
+        short = names.astype(np.uint32)  # the range has the upper bits
+        rows = [(r, chunk.number, short[m].tobytes(), chunk.hashes[m].tobytes()) for r in np.unique(ranges) for m in [ranges == r]]
         return table_of(ASKED, rows)
 
     def tell(table: pa.Table) -> pa.Table:
         table = table.sort_by("chunk")
-        names, segments = numbers(table["names"]), numbers(table["segments"])
-        chunks = np.repeat(table["chunk"].to_numpy(), [len(x.as_py()) // 8 for x in table["names"]])
+        names, segments = numbers(table["names"], np.uint32), numbers(table["segments"])
+        chunks = np.repeat(table["chunk"].to_numpy(), [len(x.as_py()) // 8 for x in table["segments"]])
         order = np.lexsort((chunks, segments, names))
         names, segments, chunks = names[order], segments[order], chunks[order]
         again = np.append(False, (segments[1:] == segments[:-1]) & (names[1:] == names[:-1]))
@@ -206,7 +220,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, chunk_bytes: int = CHUNK_B
         for r in np.unique(ranges):
             mine = wanted[ranges == r]
             texts = [chunk.text(i) for i in mine]
-            columns = [chunk.owner[mine], chunk.segments.names[mine], chunk.segments.hashes[mine], np.array([len(t) for t in texts])]
+            columns = [chunk.owner[mine], chunk.segments.hashes[mine], np.array([len(t) for t in texts])]
             rows.append((r, chunk.number, *[c.tobytes() for c in columns], b"".join(texts)))
         return table_of(SENT, rows)
 
@@ -215,7 +229,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, chunk_bytes: int = CHUNK_B
         segments = numbers(table["segments"])
         chunks = np.repeat(table["chunk"].to_numpy(), [len(x.as_py()) // 8 for x in table["doc_ids"]])
         which, starts = windows_of(lengths, length)
-        covered = covered_windows(numbers(table["text"], np.uint8), starts, owners[which], length)
+        covered = covered_windows(numbers(table["text"], np.uint8), lengths, starts, owners[which], length)
         rows = []
         for c in np.unique(chunks):
             partly = (chunks == c)[which] & covered
@@ -251,6 +265,6 @@ def remove_repeats(docs: DataFrame, length: int = 50, chunk_bytes: int = CHUNK_B
 
     told = dealt.groupBy("chunk").applyInArrow(ask, ASKED).groupBy("range").applyInArrow(tell, TOLD).checkpoint()
     sent = dealt.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(send, SENT)
-    parts = sent.groupBy("range").applyInArrow(compare, TOLD).checkpoint()
+    parts = sent.groupBy("range").applyInArrow(compare, TOLD)
     cleaned = dealt.groupBy("chunk").cogroup(told.union(parts).groupBy("chunk")).applyInArrow(clean, CLEANED)
     return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(-(2**63))))
