@@ -25,6 +25,7 @@ from retailstar.sources.storage import shared_root
 KGRAM = 20
 #: Text of one chunk, in bytes, and the number of chunks for each range of names.
 CHUNK_BYTES = 4 << 20
+SORTED_AT_ONCE = 100_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * BASE)
@@ -108,13 +109,37 @@ def common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, length:
     return low
 
 
-def covered_windows(text: np.ndarray, lengths: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    """Whether each window of ``length`` bytes also stands in a text with a smaller owner; ``lengths`` part the texts."""
+def covered_windows(text: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    """Whether each window of ``length`` bytes also stands in a text with a smaller owner.
+
+    Windows are compared in parts of about ``SORTED_AT_ONCE``, dealt by their first bytes, so equal ones meet
+    and memory stays bounded however many texts share a passage.
+    """
+    windows = np.lib.stride_tricks.sliding_window_view(text, length) if len(starts) else np.zeros((0, length), np.uint8)
+    parts = len(starts) // SORTED_AT_ONCE + 1
+    heads = np.zeros(len(starts), np.uint64)
+    for at in range(8):
+        heads = heads << np.uint64(8) | text[starts + at]
+    part = (mixed(heads * BASE) >> np.uint64(32)) % np.uint64(parts)
+    covered = np.zeros(len(starts), bool)
+    for number in range(parts):
+        mine = np.flatnonzero(part == number)
+        if len(mine):
+            covered[mine] = covered_part(windows[starts[mine]].ravel(), owners[mine], length)
+    return covered
+
+
+def covered_part(text: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    """``covered_windows`` for windows that stand one after another without overlap."""
+    starts = np.arange(len(owners)) * length
     order = sorted_suffixes(text, starts, length)
-    a, b = starts[order[:-1]], starts[order[1:]]
-    same = common_extension(PrefixHashes(text, lengths), a, b, length) == length
-    for at in range(length):
-        same &= text[a + at] == text[b + at]
+    rows = text.reshape(-1, length)
+    alike = np.flatnonzero((rows[order[1:], :8] == rows[order[:-1], :8]).all(axis=1))
+    a, b = order[alike], order[alike + 1]
+    hashes = PrefixHashes(text, np.full(len(owners), length))
+    whole = common_extension(hashes, starts[a], starts[b], length) == length
+    same = np.zeros(len(order) - 1, bool)
+    same[alike[whole]] = (rows[a[whole]] == rows[b[whole]]).all(axis=1)
     group = np.concatenate([[0], np.cumsum(~same)])
     lowest = np.full(group[-1] + 1, np.iinfo(np.int64).max)
     np.minimum.at(lowest, group, owners[order])
@@ -229,7 +254,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, chunk_bytes: int = CHUNK_B
         segments = numbers(table["segments"])
         chunks = np.repeat(table["chunk"].to_numpy(), [len(x.as_py()) // 8 for x in table["doc_ids"]])
         which, starts = windows_of(lengths, length)
-        covered = covered_windows(numbers(table["text"], np.uint8), lengths, starts, owners[which], length)
+        covered = covered_windows(numbers(table["text"], np.uint8), starts, owners[which], length)
         rows = []
         for c in np.unique(chunks):
             partly = (chunks == c)[which] & covered
