@@ -86,7 +86,8 @@ def text_segments(data: bytes, length: int) -> Segments:
         width += step
     starts = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
     ends = np.append(starts[1:], n) + length - 1
-    return Segments(least[starts], mixed(hashes.of(starts, ends) + (ends - starts).astype(np.uint64)), starts, ends)
+    # The least of many hashes is a small number; mixed again, names spread evenly over the ranges.
+    return Segments(mixed(least[starts]), mixed(hashes.of(starts, ends) + (ends - starts).astype(np.uint64)), starts, ends)
 
 
 def sorted_suffixes(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -112,15 +113,15 @@ def common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, length:
 def covered_windows(text: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
     """Whether each window of ``length`` bytes also stands in a text with a smaller owner.
 
-    Windows are compared in parts of about ``SORTED_AT_ONCE``, dealt by their first bytes, so equal ones meet
-    and memory stays bounded however many texts share a passage.
+    Windows are compared in parts of about ``SORTED_AT_ONCE``, dealt by some of their bytes from beginning to
+    end, so equal ones meet and those that only begin alike are spread over the parts.
     """
     windows = np.lib.stride_tricks.sliding_window_view(text, length) if len(starts) else np.zeros((0, length), np.uint8)
     parts = len(starts) // SORTED_AT_ONCE + 1
-    heads = np.zeros(len(starts), np.uint64)
-    for at in range(8):
-        heads = heads << np.uint64(8) | text[starts + at]
-    part = (mixed(heads * BASE) >> np.uint64(32)) % np.uint64(parts)
+    part = np.zeros(len(starts), np.uint64)
+    for at in range(0, length, 7):
+        part = (part + text[starts + at]) * BASE
+    part = ((mixed(part) >> np.uint64(32)) % np.uint64(parts)).astype(np.uint32)
     covered = np.zeros(len(starts), bool)
     for number in range(parts):
         mine = np.flatnonzero(part == number)
