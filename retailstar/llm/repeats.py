@@ -110,37 +110,38 @@ def common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, length:
     return low
 
 
-def covered_windows(text: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    """Whether each window of ``length`` bytes also stands in a text with a smaller owner.
+def covered_windows(text: np.ndarray, lengths: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    """Whether each window of ``length`` bytes also stands in a segment with a smaller owner.
 
-    Windows are compared in parts of about ``SORTED_AT_ONCE``, dealt by some of their bytes from beginning to
-    end, so equal ones meet and those that only begin alike are spread over the parts.
+    ``text`` holds segments of the given ``lengths`` one after another. Windows are compared in parts of about
+    ``SORTED_AT_ONCE``, dealt by some of their bytes from beginning to end, so equal ones meet and those that
+    only begin alike are spread over the parts.
     """
-    windows = np.lib.stride_tricks.sliding_window_view(text, length) if len(starts) else np.zeros((0, length), np.uint8)
     parts = len(starts) // SORTED_AT_ONCE + 1
     part = np.zeros(len(starts), np.uint64)
     for at in range(0, length, 7):
         part = (part + text[starts + at]) * BASE
     part = ((mixed(part) >> np.uint64(32)) % np.uint64(parts)).astype(np.uint32)
-    covered = np.zeros(len(starts), bool)
+    hashes, covered = PrefixHashes(text, lengths), np.zeros(len(starts), bool)
     for number in range(parts):
         mine = np.flatnonzero(part == number)
         if len(mine):
-            covered[mine] = covered_part(windows[starts[mine]].ravel(), owners[mine], length)
+            covered[mine] = covered_part(text, hashes, starts[mine], owners[mine], length)
     return covered
 
 
-def covered_part(text: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    """``covered_windows`` for windows that stand one after another without overlap."""
-    starts = np.arange(len(owners)) * length
+def covered_part(text: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    """``covered_windows`` for the windows at ``starts``: equal ones are neighbours once sorted."""
     order = sorted_suffixes(text, starts, length)
-    rows = text.reshape(-1, length)
-    alike = np.flatnonzero((rows[order[1:], :8] == rows[order[:-1], :8]).all(axis=1))
-    a, b = order[alike], order[alike + 1]
-    hashes = PrefixHashes(text, np.full(len(owners), length))
-    whole = common_extension(hashes, starts[a], starts[b], length) == length
+    windows = np.lib.stride_tricks.sliding_window_view(text, length)
+    heads = windows[:, :8]
     same = np.zeros(len(order) - 1, bool)
-    same[alike[whole]] = (rows[a[whole]] == rows[b[whole]]).all(axis=1)
+    for first in range(0, len(same), SORTED_AT_ONCE):
+        ordered = starts[order[first : first + SORTED_AT_ONCE + 1]]
+        a, b = ordered[:-1], ordered[1:]
+        alike = np.flatnonzero((heads[a] == heads[b]).all(axis=1))
+        alike = alike[common_extension(hashes, a[alike], b[alike], length) == length]
+        same[first + alike] = (windows[a[alike]] == windows[b[alike]]).all(axis=1)
     group = np.concatenate([[0], np.cumsum(~same)])
     lowest = np.full(group[-1] + 1, np.iinfo(np.int64).max)
     np.minimum.at(lowest, group, owners[order])
@@ -255,7 +256,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, chunk_bytes: int = CHUNK_B
         segments = numbers(table["segments"])
         chunks = np.repeat(table["chunk"].to_numpy(), [len(x.as_py()) // 8 for x in table["doc_ids"]])
         which, starts = windows_of(lengths, length)
-        covered = covered_windows(numbers(table["text"], np.uint8), starts, owners[which], length)
+        covered = covered_windows(numbers(table["text"], np.uint8), lengths, starts, owners[which], length)
         rows = []
         for c in np.unique(chunks):
             partly = (chunks == c)[which] & covered
