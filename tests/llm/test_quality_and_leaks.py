@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from retailstar.llm.decontamination import find_leaks, without_leaks
 from retailstar.llm.quality import ORDER, good_documents, judge_quality, log_chances, smoothed, symbol_table, text_grams
@@ -39,6 +40,15 @@ def test_unlikely_text_is_rejected_and_others_stay(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(60))
 
 
+def test_words_strewn_with_signs_are_rejected(spark):
+    # Made up for this test: every fourth word of the last ten texts has signs at its end.
+    strewn = [" ".join(w + "*%&"[i % 3] * 3 * (i % 4 == 0) for i, w in enumerate(made_up_text(i, 150).split())) for i in range(200, 210)]
+    rows = list(enumerate([made_up_text(i, 150) for i in range(200)] + strewn))
+    kept = {r.doc_id for r in good_documents(spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit("en"))).collect()}
+    assert not kept & set(range(200, 210))
+    assert len(kept) >= 195
+
+
 def test_probabilities_of_a_context_sum_to_one():
     grams, counts = np.unique(text_grams(made_up_text(4, 3_000), symbol_table()), return_counts=True)
     model = smoothed(grams, counts)
