@@ -1,13 +1,11 @@
 """Find passages of benchmark items in documents, with DataFrame functions only.
 
-Windows of a document as long as an item are compared with it by SimHash: fingerprints of like
-word sequences differ in few bits. What is near enough is checked exactly.
+Where some runs of words of an item stand in a document as they do in the item, the window as long
+as the item is compared with it exactly.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +14,6 @@ from retailstar.sources.storage import shared_root
 
 SIZE = 5
 SIMILARITY = 0.75
-#: Fingerprints that differ in up to ``RADIUS`` bits agree in at least one of ``RADIUS + 1`` blocks.
-BITS, RADIUS = 64, 7
 #: An item is looked for where this many of its n-grams stand in place.
 SEEDS = 3
 
@@ -39,22 +35,6 @@ def with_ngrams(rows: DataFrame, words: str, *keep: str) -> DataFrame:
     )
 
 
-def fingerprints(rows: DataFrame, words: str, *key: str) -> DataFrame:
-    """A SimHash of each row's words: each bit as most of the words' hashes have it."""
-    hashed = rows.select(*key, F.explode(words).alias("word")).select(*key, F.xxhash64("word").alias("hash"))
-    ones = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(1))).alias(f"b{i}") for i in range(BITS)]
-    counted = hashed.groupBy(*key).agg(F.count("*").alias("n"), *ones)
-    bits = [F.when(F.col(f"b{i}") * 2 > F.col("n"), F.shiftleft(F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")) for i in range(BITS)]
-    return counted.select(*key, reduce(lambda a, b: a.bitwiseOR(b), bits).alias("fingerprint"))
-
-
-def fingerprint_blocks(fingerprint: str) -> Column:
-    """The blocks of a fingerprint as ``(number, bits)``."""
-    width = BITS // (RADIUS + 1)
-    part = [F.shiftrightunsigned(fingerprint, i * width).bitwiseAND(F.lit(2**width - 1)) for i in range(RADIUS + 1)]
-    return F.array(*[F.struct(F.lit(i).alias("number"), p.alias("bits")) for i, p in enumerate(part)])
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, first_word, similarity`` for each item of ``benchmark`` that a document holds.
 
@@ -74,20 +54,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     placed = item_ngrams.select("item_id", "n_words", F.col("place").alias("item_place"), "ngram")
     starts = seeds.join(sent_if_small(placed), "ngram").select("doc_id", "item_id", "n_words", (F.col("place") - F.col("item_place")).alias("start"))
     enough = F.count("*") >= F.least(F.lit(SEEDS), F.min("n_words") - (SIZE - 1))
-    windows = starts.groupBy("doc_id", "start", "n_words", "item_id").agg(enough.alias("enough")).where("enough").select("doc_id", "start", "n_words").distinct()
-    windows = windows.checkpoint()
+    window = ["doc_id", "start", "n_words"]
+    candidates = starts.groupBy(*window, "item_id").agg(enough.alias("enough")).where("enough").select(*window, "item_id").checkpoint()
+    windows = candidates.select(*window).distinct()
 
     texts = docs.join(sent_if_small(windows), "doc_id").select("doc_id", "start", "n_words", text_words(F.col("text")).alias("all"))
     first = F.greatest("start", F.lit(0))
     cut = F.slice("all", first + 1, F.greatest(F.col("start") + F.col("n_words") - first, F.lit(0)))
-    window = ["doc_id", "start", "n_words"]
     texts = texts.select(*window, cut.alias("words")).dropDuplicates(window).checkpoint()
 
-    blocks = fingerprints(texts, "words", *window).select(*window, "fingerprint", F.explode(fingerprint_blocks("fingerprint")).alias("block"))
-    item_blocks = fingerprints(items, "words", "item_id").select("item_id", F.col("fingerprint").alias("item_fingerprint"), F.explode(fingerprint_blocks("fingerprint")).alias("block"))
-    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS
-    candidates = blocks.join(item_blocks, "block").where(near).select(*window, "item_id").distinct()
-
     total = items.count()
     weight = F.log(F.lit(1.0 + total) / F.col("n_items"))
     weights = item_ngrams.groupBy("ngram").agg(F.countDistinct("item_id").alias("n_items")).select("ngram", weight.alias("weight"))

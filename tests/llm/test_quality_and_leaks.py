@@ -75,6 +75,14 @@ def test_planted_items_are_found(spark, odd_docs):
     assert {r.doc_id for r in docs.select("doc_id").subtract(kept.select("doc_id")).collect()} == {700, 701, 702}
 
 
+def test_passages_with_a_changed_run_of_words_are_found(spark):
+    items = [(i, made_up_text(1_000 + i, 100)) for i in range(60)]
+    words = [text.split() for _, text in items]
+    docs = [(i, " ".join([made_up_text(3_000 + i, 30), *w[:40], made_up_text(2_000 + i, 9), *w[49:]])) for i, w in enumerate(words)]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.first_word, round(r.similarity, 6)) for r in found.collect()} == {(i, i, 30, round(83 / 109, 6)) for i in range(60)}
+
+
 def test_nothing_to_search(spark, no_docs, odd_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(odd_docs, none).count() == 0
