@@ -41,21 +41,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     All whole texts are searched. A window counts if the weighted n-grams that it shares with the item
     are ``SIMILARITY`` of those that either has; an n-gram weighs more the fewer items have it.
     ``first_word`` is where the best window starts. Null texts and items of under ``SIZE`` words
-    hold nothing. Repeated rows count once. Without documents or items the result is empty.
+    hold nothing. Repeated rows count once; different texts with one ``item_id`` are all searched, and the
+    most similar one is reported. Without documents or items the result is empty.
     Other columns are ignored.
     """
     shared_root(docs.sparkSession)
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    items = benchmark.where("item_id is not null").groupBy("item_id").agg(F.min("text").alias("text"))
-    items = items.select("item_id", text_words(F.col("text")).alias("words")).where(F.size("words") >= SIZE).checkpoint()
-    item_ngrams = with_ngrams(items.withColumn("n_words", F.size("words")), "words", "item_id", "n_words").checkpoint()
+    items = benchmark.where("item_id is not null").select("item_id", text_words(F.col("text")).alias("words")).distinct()
+    items = items.where(F.size("words") >= SIZE).withColumn("item", F.monotonically_increasing_id()).checkpoint()
+    item_ngrams = with_ngrams(items.withColumn("n_words", F.size("words")), "words", "item", "n_words").checkpoint()
 
     seeds = with_ngrams(docs.select("doc_id", text_words(F.col("text")).alias("words")), "words", "doc_id")
-    placed = item_ngrams.select("item_id", "n_words", F.col("place").alias("item_place"), "ngram")
-    starts = seeds.join(sent_if_small(placed), "ngram").select("doc_id", "item_id", "n_words", (F.col("place") - F.col("item_place")).alias("start"))
+    placed = item_ngrams.select("item", "n_words", F.col("place").alias("item_place"), "ngram")
+    starts = seeds.join(sent_if_small(placed), "ngram").select("doc_id", "item", "n_words", (F.col("place") - F.col("item_place")).alias("start"))
     enough = F.count("*") >= F.least(F.lit(SEEDS), F.min("n_words") - (SIZE - 1))
     window = ["doc_id", "start", "n_words"]
-    candidates = starts.groupBy(*window, "item_id").agg(enough.alias("enough")).where("enough").select(*window, "item_id").checkpoint()
+    candidates = starts.groupBy(*window, "item").agg(enough.alias("enough")).where("enough").select(*window, "item").checkpoint()
     windows = candidates.select(*window).distinct()
 
     texts = docs.join(sent_if_small(windows), "doc_id").select("doc_id", "start", "n_words", text_words(F.col("text")).alias("all"))
@@ -65,17 +66,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     total = items.count()
     weight = F.log(F.lit(1.0 + total) / F.col("n_items"))
-    weights = item_ngrams.groupBy("ngram").agg(F.countDistinct("item_id").alias("n_items")).select("ngram", weight.alias("weight"))
+    weights = item_ngrams.groupBy("ngram").agg(F.countDistinct("item").alias("n_items")).select("ngram", weight.alias("weight"))
     own = with_ngrams(texts, "words", *window).select(*window, "ngram").distinct().join(weights, "ngram", "left")
     own = own.withColumn("weight", F.coalesce("weight", F.log(F.lit(1.0 + total))))
-    theirs = item_ngrams.select("item_id", "ngram").distinct().join(weights, "ngram")
+    theirs = item_ngrams.select("item", "ngram").distinct().join(weights, "ngram")
     sizes = own.groupBy(*window).agg(F.sum("weight").alias("own"))
-    item_sizes = theirs.groupBy("item_id").agg(F.sum("weight").alias("theirs"))
-    common = candidates.join(own, window).join(theirs.select("item_id", "ngram"), ["item_id", "ngram"]).groupBy("item_id", *window).agg(F.sum("weight").alias("common"))
+    item_sizes = theirs.groupBy("item").agg(F.sum("weight").alias("theirs"))
+    common = candidates.join(own, window).join(theirs.select("item", "ngram"), ["item", "ngram"]).groupBy("item", *window).agg(F.sum("weight").alias("common"))
     similarity = F.col("common") / (F.col("own") + F.col("theirs") - F.col("common"))
-    scored = common.join(sizes, window).join(item_sizes, "item_id").withColumn("similarity", similarity).where(F.col("similarity") >= SIMILARITY)
+    scored = common.join(sizes, window).join(item_sizes, "item").withColumn("similarity", similarity).where(F.col("similarity") >= SIMILARITY)
     best = F.max_by("start", F.struct("similarity", -F.col("start")))
-    return scored.groupBy("doc_id", "item_id").agg(F.greatest(best, F.lit(0)).alias("first_word"), F.max("similarity").alias("similarity"))
+    return scored.join(items.select("item", "item_id"), "item").groupBy("doc_id", "item_id").agg(F.greatest(best, F.lit(0)).alias("first_word"), F.max("similarity").alias("similarity"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

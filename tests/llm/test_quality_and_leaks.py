@@ -83,6 +83,13 @@ def test_passages_with_a_changed_run_of_words_are_found(spark):
     assert {(r.doc_id, r.item_id, r.first_word, round(r.similarity, 6)) for r in found.collect()} == {(i, i, 30, round(83 / 109, 6)) for i in range(60)}
 
 
+def test_all_texts_of_an_item_id_are_searched(spark):
+    texts = [made_up_text(4_000 + i, 40) for i in range(3)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " " + texts[1]])), "doc_id long, text string")
+    benchmark = spark.createDataFrame([("q", t) for t in [*texts, texts[0]]], "item_id string, text string")
+    assert sorted(tuple(r) for r in find_leaks(docs, benchmark).collect()) == [(i, "q", 0, 1.0) for i in range(4)]
+
+
 def test_nothing_to_search(spark, no_docs, odd_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(odd_docs, none).count() == 0
