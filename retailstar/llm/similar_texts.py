@@ -173,7 +173,7 @@ def linked_sets(sets: DataFrame, percent: int, block: int) -> DataFrame:
     A cluster of up to ``block`` sets is compared in one task. A larger one is dealt into
     blocks, whose middles are then compared with each other; that joins nearly all of a group of near
     copies. Sets outside the largest group found so far are at last compared with every block,
-    so no link is lost.
+    so no link is lost. They are dealt into blocks too, and each pair of blocks is a task of its own.
     """
     blocks = F.ceil(F.col("n_sets") / block).cast("int")
     dealt = sets.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
@@ -190,12 +190,16 @@ def linked_sets(sets: DataFrame, percent: int, block: int) -> DataFrame:
     roots = connected_components(links)
     grouped = with_root(large.withColumn("label", F.col("doc_id")), "label", roots)
     sizes = grouped.groupBy("cluster", "label").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("cluster").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("groups"))
-    open_ = grouped.join(largest.where("groups > 1"), "cluster")
-    members = open_.select("cluster", "block", "doc_id", "label", F.lit(False).alias("probe"), "shingles")
-    apart = open_.where("label <> largest").withColumn("own", F.col("block"))
-    probes = apart.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    probes = probes.select("cluster", "block", "doc_id", "label", F.lit(True).alias("probe"), "shingles")
+    largest = sizes.groupBy("cluster").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.max("n").alias("n_largest"))
+    open_ = grouped.join(largest, "cluster").where("n_largest < n_sets")
+    deals = F.ceil((F.col("n_sets") - F.col("n_largest")) / block).cast("int")
+    open_ = open_.withColumn("deal", F.when(F.col("label") != F.col("largest"), F.pmod(F.xxhash64("doc_id"), deals)).otherwise(deals - 1).cast("int"))
+    # Of two sets outside the largest group, the one with the smaller deal asks.
+    members = open_.select("*", F.explode(F.sequence(F.lit(0), "deal")).alias("asking"), F.lit(False).alias("probe"))
+    probes = open_.where("label <> largest").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    probes = probes.select("*", F.col("deal").alias("asking"), F.lit(True).alias("probe"))
+    cell = (F.col("asking") * blocks + F.col("block")).alias("block")
+    members, probes = (part.select("cluster", cell, "doc_id", "label", "probe", "shingles") for part in (members, probes))
     across = link_cells(members.union(probes), percent)
     before = open_.select("doc_id", F.col("label").alias("was"))
     more = across.join(before, "doc_id").where("label <> was").select("was", "label")

@@ -9,6 +9,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from retailstar.llm import similar_texts
 from retailstar.llm.repeats import remove_repeats
 from retailstar.llm.set_trie import SetTrie, linked_groups
 from retailstar.llm.similar_texts import group_similar_texts, one_of_each_group
@@ -84,6 +85,22 @@ def test_large_group_over_many_blocks(spark):
     assert {r[0]: tuple(r[1:]) for r in group_similar_texts(docs, block=9).collect()} == groups_by_hand(rows)
 
 
+def test_unlike_sets_of_a_large_cluster_are_compared_in_small_cells(spark, monkeypatch):
+    common = np.arange(40)
+    sets = [np.append(common, 1_000 + 10 * i + np.arange(10)) for i in range(60)] + [np.append(common, 1_001 + 10 * i + np.arange(9)) for i in range(9)]
+    rows = [(0, len(sets), i, bytearray(s.astype(np.uint64).tobytes())) for i, s in enumerate(sets)]
+    sizes, link_cells = [], similar_texts.link_cells
+
+    def counted(cells, percent):
+        sizes.extend(r["count"] for r in cells.groupBy("cluster", "block").count().collect())
+        return link_cells(cells, percent)
+
+    monkeypatch.setattr(similar_texts, "link_cells", counted)
+    found = similar_texts.linked_sets(spark.createDataFrame(rows, "cluster long, n_sets long, doc_id long, shingles binary"), 75, 12)
+    assert {r.node: r.root for r in found.collect() if r.node != r.root} == {60 + i: i for i in range(9)}
+    assert max(sizes) <= 3 * 12
+
+
 def test_one_document_of_each_group_stays(odd_docs, texts_of):
     kept = one_of_each_group(odd_docs)
     assert kept.columns == odd_docs.columns
