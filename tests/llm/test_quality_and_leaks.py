@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -49,6 +50,19 @@ def test_words_strewn_with_signs_are_rejected(spark):
     assert len(kept) >= 195
 
 
+def test_random_letters_of_other_scripts_are_rejected(spark):
+    # Made up for this test: texts from 200 invented Cyrillic words, and ten of random letters in words as long.
+    pick = random.Random(6)
+    letters = [chr(c) for c in range(0x430, 0x450)]
+    known = ["".join(pick.choices(letters, k=pick.randint(2, 8))) for _ in range(200)]
+    texts = [pick.choices(known, k=150) for _ in range(200)]
+    texts += [["".join(pick.choices(letters, k=len(w))) for w in pick.choices(known, k=150)] for _ in range(10)]
+    docs = spark.createDataFrame([(i, "ru", " ".join(t)) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    kept = {r.doc_id for r in good_documents(docs).collect()}
+    assert not kept & set(range(200, 210))
+    assert len(kept) >= 190
+
+
 def test_probabilities_of_a_context_sum_to_one():
     grams, counts = np.unique(text_grams(made_up_text(4, 3_000), symbol_table()), return_counts=True)
     model = smoothed(grams, counts)
