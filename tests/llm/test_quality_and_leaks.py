@@ -8,6 +8,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+from retailstar.llm import quality
 from retailstar.llm.decontamination import find_leaks, without_leaks
 from retailstar.llm.quality import ORDER, good_documents, judge_quality, log_chances, smoothed, symbol_table, text_grams
 from tests.llm.conftest import made_up_text
@@ -63,6 +64,19 @@ def test_random_letters_of_other_scripts_are_rejected(spark):
     assert len(kept) >= 190
 
 
+def test_each_of_many_languages_has_its_own_model(spark, monkeypatch):
+    monkeypatch.setattr(quality, "AT_ONCE", 20_000)
+    langs = [None, *(f"l{i:02}" for i in range(16)), "small"]
+    texts = [(lang, made_up_text(i, 100)) for lang in langs[:-1] for i in range(20)]
+    texts += [("small", made_up_text(i, 100).translate(str.maketrans("abcdefghijklmnop", "zyxwvutsrqzyxwvu"))) for i in range(10)]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    got = judge_quality(docs).join(docs, "doc_id").collect()
+    assert len(got) == len(texts)
+    for lang in langs:
+        kept = [r.kept for r in got if r.lang == lang]
+        assert sum(kept) >= 0.7 * len(kept)
+
+
 def test_probabilities_of_a_context_sum_to_one():
     grams, counts = np.unique(text_grams(made_up_text(4, 3_000), symbol_table()), return_counts=True)
     model = smoothed(grams, counts)
