@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 KEY_SEPARATOR = "|"
 
 
-def surrogate_key(*parts: Column | str) -> Column:
-    """MD5 of ``p1 | p2 | ...``; NULL when any part is NULL.
+def key_text(*parts: Column | str) -> Column:
+    """The text ``p1|p2|...`` that a surrogate key is the MD5 of; NULL when any part is NULL.
+
+    Two rows share a key exactly when they share this text, so groups can form
+    on it without hashing every line.
 
     ``concat`` is used rather than ``concat_ws`` because ``concat_ws`` skips NULL
     parts and would give a key to an incomplete row. Parts that contain a pipe can
@@ -20,7 +23,12 @@ def surrogate_key(*parts: Column | str) -> Column:
         if i:
             cols.append(F.lit(KEY_SEPARATOR))
         cols.append(F.col(p) if isinstance(p, str) else p)
-    return F.md5(F.concat(*cols))
+    return F.concat(*cols)
+
+
+def surrogate_key(*parts: Column | str) -> Column:
+    """MD5 of :func:`key_text`; NULL when any part is NULL."""
+    return F.md5(key_text(*parts))
 
 
 def date_key(d: Column | str) -> Column:

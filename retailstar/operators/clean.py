@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.numeric import decimal_text_to_double, iso_text_to_date, to_cents
 from retailstar.functions.text import location_part, reorder_name, trim_spaces
-from retailstar.operators.quality import apply_rules
+from retailstar.operators.quality import apply_rules, passes
 
 TYPED_COLUMNS = [
     "data_venda", "produto", "categoria", "preco_unitario", "custo_unitario",
@@ -120,3 +120,15 @@ def normalize(typed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 def clean_sales(typed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Clean sale lines: dated, with a quantity, passing all eight rules. Repeats stay."""
     return apply_rules(normalize(has_date_and_quantity(typed), carry), clean_rules())
+
+
+def quarantined_lines(raw: DataFrame) -> DataFrame:
+    """Every line that :func:`clean_sales` drops, exactly as it was sent, with the names of all rules it fails.
+
+    A line without a readable date or quantity is dropped before the rules run;
+    it fails their date or quantity rule too, so ``regras`` is never empty.
+    """
+    lines = standardize(raw.select(F.struct("*").alias("linha"), "*"), carry=("linha",))
+    judged = normalize(lines, carry=("linha",))
+    failed = F.array_compact(F.array(*[F.when(~passes(rule), F.lit(name)) for name, rule in clean_rules().items()]))
+    return judged.select("linha.*", failed.alias("regras")).where(F.size("regras") > 0)

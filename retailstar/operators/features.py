@@ -1,19 +1,18 @@
 """Customer features for purchase propensity, and customer behaviour profiles.
 
 All features come from lines with a customer, already combined per
-(customer, date) or (customer, product) on the map side, so a customer holding
+(customer, month) or (customer, date) on the map side, so a customer holding
 a large share of all lines costs one partial row per task, not a hot shuffle
-partition. Per customer, the rows left are bounded by the calendar (dates,
-months, weekdays) or by the product dimension.
+partition. Per customer, the rows left are bounded by the calendar.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions.numeric import mean_rounded
-from retailstar.operators.metrics import MONEY
+from retailstar.operators.metrics import MONEY, MONTH_SUMS
 
 FEATURE_COLUMNS = [
     "sk_cliente", "total_purchases", "total_revenue", "total_quantity", "avg_ticket",
@@ -29,89 +28,124 @@ MODEL_INPUTS = [
 ]
 
 
-def customer_features(days: DataFrame, products: DataFrame, latest: Column, customers: DataFrame) -> DataFrame:
-    """One row per customer key with volume, value, recency, lifetime, rate, diversity and regularity.
+def purchase_label(max_recency_days: int = 60) -> Column:
+    """1 for a repeat buyer whose last purchase is less than ``max_recency_days`` before the data's end, else 0."""
+    return F.when((F.col("total_purchases") > 1) & (F.col("recency_days") < max_recency_days), 1).otherwise(0).cast("int")
+
+
+_LINES_OF_MONTH = [f"_linhas_{m:02d}" for m in range(1, 13)]
+
+
+def _running_inputs(over=None) -> list[Column]:
+    """Sums of customer months that features derive from: over all rows, or over a window's rows so far."""
+
+    def total(c: Column) -> Column:
+        return c.over(over) if over is not None else c
+
+    of_month = [F.sum(F.when(F.month("inicio") == m, F.col("n"))) for m in range(1, 13)]
+    return [
+        *[total(F.sum(c)).alias(f"_{c}") for c in [*MONTH_SUMS, "produtos_novos"]],
+        total(F.min("primeira")).alias("first_purchase_date"),
+        total(F.max("ultima")).alias("last_purchase_date"),
+        *[total(c).alias(name) for c, name in zip(of_month, _LINES_OF_MONTH)],
+    ]
 
-    ``days`` holds lines combined per (customer, date) (see
-    :func:`retailstar.plans.star_model.customer_days`), ``products`` the distinct
-    (customer, product key) pairs and ``latest`` the latest sale date over all
-    lines. ``unique_products``, ``unique_products_count`` and
-    ``n_categories_visited`` all count distinct product keys, and the monthly
-    regularity pools years by month of year; the names are kept for the model.
+
+def _feature_columns(latest: Column) -> list[Column]:
+    """The feature table's columns except key and name, from :func:`_running_inputs`.
+
+    Means of cents are rounded exactly to 6 places, as a decimal average of all
+    lines gives them. Monthly regularity pools years by month of year, and comes
+    from exact integer sums, so it does not depend on row order.
     """
-    base = days.groupBy("sk_cliente").agg(
-        F.sum("n").cast("bigint").alias("total_purchases"),
-        F.sum("receita").cast(MONEY).alias("total_revenue"),
-        F.sum("quantidade").cast("bigint").alias("total_quantity"),
-        F.sum("receita").alias("_rs"),
-        F.sum("receita_n").alias("_rn"),
-        F.sum("margem").alias("_ms"),
-        F.sum("margem_n").alias("_mn"),
-        F.min("data_id").alias("first_purchase_date"),
-        F.max("data_id").alias("last_purchase_date"),
-        F.sum("lucro").cast(MONEY).alias("total_profit"),
-    )
-    distinct_products = products.groupBy("sk_cliente").agg(F.count(F.lit(1)).alias("_products"))
-    monthly = (
-        days.groupBy("sk_cliente", "mes")
-        .agg(F.sum("n").alias("_lines"))
-        .groupBy("sk_cliente")
-        .agg(*exact_mean_and_sample_sd(F.col("_lines"), "avg_purchases_per_month", "std_purchases_per_month"))
-    )
-    j = (
-        base.join(distinct_products, "sk_cliente")
-        .join(monthly, "sk_cliente")
-        .join(customers.select("sk_cliente", "nome_completo"), "sk_cliente", "left")
-    )
     lifetime = F.datediff("last_purchase_date", "first_purchase_date")
-    purchases = F.col("total_purchases")
-    # Means of cents rounded exactly to 6 places, as a decimal average of all lines gives them.
-    avg_ticket = mean_rounded(F.col("_rs"), F.col("_rn"), places=6, precision=14)
-    avg_margin = mean_rounded(F.col("_ms"), F.col("_mn"), places=6, precision=9)
+    purchases = F.col("_n").cast("bigint")
+    products = F.col("_produtos_novos").cast("bigint")
     zero_money = F.lit(0).cast(MONEY)
-    return j.select(
-        "sk_cliente",
+    lines = [F.coalesce(_big(F.col(c)), _big(F.lit(0))) for c in _LINES_OF_MONTH]
+    months = sum((F.when(c > 0, 1).otherwise(0) for c in lines), F.lit(0))
+    squares = sum((c * c for c in lines), _big(F.lit(0)))
+    spread = _big(months) * squares - _big(purchases) * _big(purchases)
+    deviation = F.when(months > 1, F.sqrt(spread.cast("double") / _big(months * (months - 1)).cast("double")))
+    return [
         purchases.alias("total_purchases"),
-        F.coalesce("total_revenue", zero_money).alias("total_revenue"),
-        F.coalesce("total_quantity", F.lit(0).cast("bigint")).alias("total_quantity"),
-        F.coalesce(avg_ticket, F.lit(0).cast("decimal(14,6)")).alias("avg_ticket"),
-        F.col("_products").cast("bigint").alias("unique_products"),
-        F.col("_products").cast("bigint").alias("unique_products_count"),
-        "last_purchase_date",
-        "first_purchase_date",
-        F.coalesce(avg_margin, F.lit(0).cast("decimal(9,6)")).alias("avg_margin"),
-        F.coalesce("total_profit", zero_money).alias("total_profit"),
+        F.coalesce(F.col("_receita").cast(MONEY), zero_money).alias("total_revenue"),
+        F.coalesce(F.col("_quantidade").cast("bigint"), F.lit(0).cast("bigint")).alias("total_quantity"),
+        F.coalesce(
+            mean_rounded(F.col("_receita"), F.col("_receita_n"), places=6, precision=14), F.lit(0).cast("decimal(14,6)")
+        ).alias("avg_ticket"),
+        products.alias("unique_products"),
+        products.alias("unique_products_count"),
+        F.col("last_purchase_date"),
+        F.col("first_purchase_date"),
+        F.coalesce(
+            mean_rounded(F.col("_margem"), F.col("_margem_n"), places=6, precision=9), F.lit(0).cast("decimal(9,6)")
+        ).alias("avg_margin"),
+        F.coalesce(F.col("_lucro").cast(MONEY), zero_money).alias("total_profit"),
         F.coalesce(F.datediff(latest, F.col("last_purchase_date")), F.lit(0)).alias("recency_days"),
         F.coalesce(lifetime, F.lit(0)).alias("customer_lifetime_days"),
         F.when(lifetime > 0, purchases / (lifetime / F.lit(30.0))).otherwise(purchases.cast("double")).alias("avg_monthly_purchases"),
-        (F.col("_products") / purchases).cast("double").alias("category_diversity"),
-        F.col("_products").cast("bigint").alias("n_categories_visited"),
-        F.coalesce(F.col("avg_purchases_per_month").cast("double"), F.lit(0.0)).alias("avg_purchases_per_month"),
-        F.coalesce(F.col("std_purchases_per_month").cast("double"), F.lit(0.0)).alias("std_purchases_per_month"),
-        "nome_completo",
-    )
+        (products / purchases).cast("double").alias("category_diversity"),
+        products.alias("n_categories_visited"),
+        (purchases.cast("double") / months).alias("avg_purchases_per_month"),
+        F.coalesce(deviation, F.lit(0.0)).alias("std_purchases_per_month"),
+    ]
 
 
-def _big(c: Column) -> Column:
-    return c.cast("decimal(38,0)")
+def customer_features(months: DataFrame, latest: Column, customers: DataFrame | None = None) -> DataFrame:
+    """One row per customer key with volume, value, recency, lifetime, rate, diversity and regularity.
+
+    ``months`` holds lines combined per (customer, month) (see
+    :func:`retailstar.plans.star_model.customer_months`) and ``latest`` the latest
+    sale date over all lines. ``unique_products``, ``unique_products_count`` and
+    ``n_categories_visited`` all count distinct product keys; the names are kept
+    for the model. ``customers`` is the customer dimension if ``months`` names
+    customers by key; else it names them by their full name.
+    """
+    totals = months.where(F.col("cliente").isNotNull()).groupBy("cliente").agg(*_running_inputs())
+    return _with_customer(totals.select("cliente", *_feature_columns(latest)), customers).select(*FEATURE_COLUMNS)
 
 
-def exact_mean_and_sample_sd(c: Column, mean_name: str, sd_name: str) -> list[Column]:
-    """Mean and sample standard deviation of integer values from exact integer sums.
+def _with_customer(rows: DataFrame, customers: DataFrame | None) -> DataFrame:
+    """Give rows with a ``cliente`` the customer's key and name."""
+    if customers is None:
+        return rows.select(F.md5("cliente").alias("sk_cliente"), F.col("cliente").alias("nome_completo"), "*")
+    return rows.withColumnRenamed("cliente", "sk_cliente").join(customers.select("sk_cliente", "nome_completo"), "sk_cliente", "left")
 
-    The sums are exact, so the result does not depend on row order or
-    partitioning: ``var = (n * sum(c^2) - sum(c)^2) / (n * (n - 1))``. NULL for
-    one value, as ``stddev_samp`` gives.
+
+def feature_history(months: DataFrame, customers: DataFrame | None = None, horizon_days: int = 60) -> DataFrame:
+    """The feature table as it stood at the end of every month with sales, and what each customer did next.
+
+    A snapshot only uses lines dated up to its month's end. Each customer's
+    running sums change in the months it buys in; a month's state then stands for
+    every snapshot until the customer's next purchase, whose date also gives
+    ``label``: 1 if it comes within ``horizon_days`` of the snapshot, 0 if not, NULL
+    if the data ends too early to tell. Windows hold one customer's months, and
+    the table of snapshots has one row per calendar month.
     """
-    n = F.count(c)
-    s1 = F.sum(_big(c))
-    s2 = F.sum(_big(c) * _big(c))
-    var_num = _big(n) * s2 - s1 * s1
-    var_den = _big(n) * (_big(n) - 1)
-    return [
-        (s1.cast("double") / n).alias(mean_name),
-        F.when(n > 1, F.sqrt(var_num.cast("double") / var_den.cast("double"))).alias(sd_name),
-    ]
+    snapshots = months.groupBy("inicio").agg(F.max("ultima").alias("_latest")).select(
+        F.col("inicio").alias("_mes"), F.last_day("inicio").alias("snapshot_date"), "_latest"
+    )
+    ends = snapshots.agg(F.max("_latest").alias("data"), F.max("_mes").alias("mes"))
+    so_far = Window.partitionBy("cliente").orderBy("inicio").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    following = Window.partitionBy("cliente").orderBy("inicio")
+    states = months.where(F.col("cliente").isNotNull()).select(
+        "cliente", "inicio", *_running_inputs(so_far),
+        F.lead("inicio").over(following).alias("_next_month"),
+        F.lead("primeira").over(following).alias("_next_purchase"),
+    )
+    until = F.coalesce(F.add_months("_next_month", -1), ends.select("mes").scalar())
+    standing = states.withColumn("_mes", F.explode(F.sequence("inicio", until, F.expr("INTERVAL 1 MONTH"))))
+    due = F.date_add("snapshot_date", horizon_days)
+    label = F.when(due <= ends.select("data").scalar(), F.coalesce((F.col("_next_purchase") <= due).cast("int"), F.lit(0)))
+    rows = standing.join(F.broadcast(snapshots), "_mes").select(
+        "snapshot_date", "cliente", *_feature_columns(F.col("_latest")), label.alias("label")
+    )
+    return _with_customer(rows, customers).select("snapshot_date", *FEATURE_COLUMNS, "label")
+
+
+def _big(c: Column) -> Column:
+    return c.cast("decimal(38,0)")
 
 
 def exact_slope(x: Column, y: Column) -> Column:
@@ -124,14 +158,16 @@ def exact_slope(x: Column, y: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
-def customer_labels(features: DataFrame, max_recency_days: int = 60) -> DataFrame:
-    """Repeat buyer who bought within the last ``max_recency_days`` of the data.
+def customer_labels(days: DataFrame, latest: Column) -> DataFrame:
+    """Repeat buyers who bought lately, from lines combined per customer and day (see :func:`purchase_label`).
 
     The label is a function of two model inputs, a known leak kept on purpose;
     :func:`forward_labels` gives a leak-free variant.
     """
-    label = F.when((F.col("total_purchases") > 1) & (F.col("recency_days") < max_recency_days), 1).otherwise(0)
-    return features.select("sk_cliente", "total_purchases", "recency_days", label.cast("int").alias("label"))
+    per_customer = days.groupBy("sk_cliente").agg(
+        F.sum("n").cast("bigint").alias("total_purchases"), F.datediff(latest, F.max("data_id")).alias("recency_days")
+    )
+    return per_customer.withColumn("label", purchase_label())
 
 
 def forward_labels(days: DataFrame, latest: Column, horizon_days: int = 60) -> DataFrame:

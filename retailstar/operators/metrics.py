@@ -19,6 +19,9 @@ from retailstar.functions.numeric import percent
 
 MONEY = "decimal(20,2)"
 
+#: Sums kept per customer and day or month; coarser periods add them up.
+MONTH_SUMS = ["n", "receita", "receita_n", "lucro", "quantidade", "margem", "margem_n"]
+
 # Partial totals kept per key; each merges again by summing.
 _PARTIALS = {
     "receita_total": lambda: F.sum("receita"),

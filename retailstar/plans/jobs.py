@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailstar.plans import audits, propensity, replay, reports
+from retailstar.operators import clean
+from retailstar.plans import audits, baskets, propensity, replay, reports
 from retailstar.plans.star_model import SalesStar
 from retailstar.sources import erp
 from retailstar.sources.storage import new_workspace
+from retailstar.sources.tables import TableStore
 
 
 def _star(spark: SparkSession, data_dir: str) -> SalesStar:
@@ -23,41 +25,39 @@ def _star(spark: SparkSession, data_dir: str) -> SalesStar:
 # Typed and clean lines, dimensions and fact ---------------------------------
 
 
-def _stored(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    """Overwrite ``table`` under a fresh folder of the shared root and read it back."""
-    path = f"{new_workspace(spark, table)}/{table}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _store(spark: SparkSession, data_dir: str) -> TableStore:
+    """Where tables and models derived from ``data_dir`` are kept from run to run."""
+    return TableStore.of_data(spark, data_dir)
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean sale lines under the eight named rules, stored (overwrite) and read back."""
-    return _stored(spark, _star(spark, data_dir).clean_lines, "clean_sales")
+    """Clean sale lines under the eight named rules, stored in place of the last one and read back."""
+    return _store(spark, data_dir).replace("clean_sales", _star(spark, data_dir).clean_lines)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer dimension, stored (overwrite) and read back."""
-    return _stored(spark, _star(spark, data_dir).dim_customer, "dim_customer")
+    """Customer dimension, stored in place of the last one and read back."""
+    return _store(spark, data_dir).replace("dim_customer", _star(spark, data_dir).dim_customer)
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product dimension, stored (overwrite) and read back."""
-    return _stored(spark, _star(spark, data_dir).dim_product, "dim_product")
+    """Product dimension, stored in place of the last one and read back."""
+    return _store(spark, data_dir).replace("dim_product", _star(spark, data_dir).dim_product)
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Location dimension, stored (overwrite) and read back."""
-    return _stored(spark, _star(spark, data_dir).dim_location, "dim_location")
+    """Location dimension, stored in place of the last one and read back."""
+    return _store(spark, data_dir).replace("dim_location", _star(spark, data_dir).dim_location)
 
 
 def dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar dimension, stored (overwrite) and read back."""
-    return _stored(spark, _star(spark, data_dir).dim_calendar, "dim_calendar")
+    """Calendar dimension, stored in place of the last one and read back."""
+    return _store(spark, data_dir).replace("dim_calendar", _star(spark, data_dir).dim_calendar)
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales fact, stored (overwrite) and read back."""
-    return _stored(spark, _star(spark, data_dir).fact, "fact_sales")
+    """Sales fact, stored in place of the last one and read back."""
+    return _store(spark, data_dir).replace("fact_sales", _star(spark, data_dir).fact)
 
 
 # Business reports -----------------------------------------------------------
@@ -203,9 +203,26 @@ def fact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fact_preview(_star(spark, data_dir))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that at least 1% of customers both bought, and how much more often than by chance."""
+    return baskets.products_bought_together(_star(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month still buy in later months, and what they spend."""
+    return reports.cohort_retention(_star(spark, data_dir))
+
+
 # Quality and lineage ----------------------------------------------------------
 
 
+def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean lines and, beside them, every dropped line as it was sent with the rules it fails; return the latter."""
+    store = _store(spark, data_dir)
+    store.replace("clean_sales", _star(spark, data_dir).clean_lines)
+    return store.replace("quarantined_lines", clean.quarantined_lines(erp.read_sale_rows(spark, data_dir)))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines read, removed, failing each rule, dropped, kept and kept with overflow, in one pass."""
     return audits.quality_report(_star(spark, data_dir))
@@ -259,19 +276,47 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return propensity.scaled_features(_star(spark, data_dir))
 
 
+def _propensity(spark: SparkSession, data_dir: str) -> propensity.PropensityWorkspace:
+    return propensity.PropensityWorkspace(_star(spark, data_dir), _store(spark, data_dir))
+
+
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the seeded 80/20 split of labelled customers; count customers per split and label."""
-    return propensity.PropensityWorkspace.create(spark, _star(spark, data_dir)).split_balance()
+    return _propensity(spark, data_dir).split_balance()
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the three classifiers, store the best pipeline, append the leaderboard and return it."""
-    return propensity.PropensityWorkspace.create(spark, _star(spark, data_dir)).model_leaderboard()
+    """Train the three classifiers, store the best pipeline, append the leaderboard and return this run's rows."""
+    return _propensity(spark, data_dir).train()
 
 
 def purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every customer with the stored best model and overwrite the score table."""
-    return propensity.PropensityWorkspace.create(spark, _star(spark, data_dir)).purchase_scores()
+    """Score every customer with the stored best model and replace the score table; train first if no model was ever stored."""
+    workspace = _propensity(spark, data_dir)
+    if not workspace.store.has(propensity.BEST_MODEL):
+        workspace.train()
+    return workspace.score()
+
+
+def scheduled_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all customers with the model that a run 60 days earlier trained and stored, without training again."""
+    store = TableStore(spark, new_workspace(spark, "scheduled_scoring"))
+    return propensity.scheduled_scoring(_star(spark, data_dir), erp.read_drop_files(spark, data_dir), store)
+
+
+def customer_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table at every month's end with what each customer did next, stored for training and read back."""
+    return _store(spark, data_dir).replace("customer_feature_history", propensity.feature_history(_star(spark, data_dir)))
+
+
+def monthly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain every month on what was known by then and measure the model on the purchases that followed."""
+    return propensity.monthly_retraining(customer_feature_history(spark, data_dir), _store(spark, data_dir))
+
+
+def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether 15 model inputs predict later purchases better than 11."""
+    return propensity.feature_set_comparison(_star(spark, data_dir), _store(spark, data_dir))
 
 
 def top_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,6 +372,13 @@ def monthly_revenue_restatements(spark: SparkSession, data_dir: str) -> DataFram
     return replay.monthly_restatements(runs, files, _star(spark, data_dir).clean)
 
 
+def customer_activity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's activity row, with the run that wrote it and the totals before."""
+    store = TableStore(spark, new_workspace(spark, "customer_activity"))
+    files, runs = erp.read_drop_files(spark, data_dir), erp.read_refresh_runs(spark, data_dir)
+    return replay.replay_activity(store, runs, files, _star(spark, data_dir).clean)
+
+
 # Approximate reports ----------------------------------------------------------
 
 

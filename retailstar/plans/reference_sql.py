@@ -305,6 +305,89 @@ SELECT d.run_id, CAST(count(c.source_file) AS BIGINT) AS files, CAST(coalesce(su
 FROM done d LEFT JOIN commits c ON c.run_id = d.run_id LEFT JOIN per_file p ON p.source_file = c.source_file
 GROUP BY d.run_id"""
 
+def _features_as_of(snapshots: str, label: str) -> str:
+    """Features of every customer at each date of ``snapshots``, from all lines dated up to it."""
+    return STAR_CTES + f""", snapshots AS ({snapshots}),
+known AS (SELECT s.snapshot_date, f.* FROM snapshots s JOIN fact f ON f.data_venda <= s.snapshot_date),
+latest AS (SELECT snapshot_date, max(data_venda) AS latest FROM known GROUP BY snapshot_date),
+months AS (SELECT snapshot_date, sk_cliente, mes, count(*) AS n FROM known WHERE sk_cliente IS NOT NULL GROUP BY ALL),
+regularity AS (SELECT snapshot_date, sk_cliente, CAST(sum(n) AS DOUBLE) / count(*) AS per_month,
+    CASE WHEN count(*) > 1 THEN
+      sqrt(CAST(count(*) * sum(n * n) - sum(n) * sum(n) AS DOUBLE) / CAST(count(*) * (count(*) - 1) AS DOUBLE)) END AS deviation
+  FROM months GROUP BY ALL),
+base AS (SELECT snapshot_date, sk_cliente, count(*) AS n, CAST(sum(receita) AS DECIMAL(20,2)) AS r, count(receita) AS rn,
+    CAST(sum(quantidade) AS BIGINT) AS q, count(DISTINCT sk_produto) AS p, max(data_venda) AS last, min(data_venda) AS first,
+    CAST(sum(margem_percentual) AS DECIMAL(20,2)) AS m, count(margem_percentual) AS mn, CAST(sum(lucro) AS DECIMAL(20,2)) AS l
+  FROM known WHERE sk_cliente IS NOT NULL GROUP BY ALL)
+SELECT {label.format(columns=f"""b.sk_cliente, n AS total_purchases, coalesce(r, 0) AS total_revenue, q AS total_quantity,
+  coalesce({_round_ratio('r', 'rn', 1, 6, 14)}, 0) AS avg_ticket, p AS unique_products, p AS unique_products_count,
+  last AS last_purchase_date, first AS first_purchase_date, coalesce({_round_ratio('m', 'mn', 1, 6, 9)}, 0) AS avg_margin,
+  coalesce(l, 0) AS total_profit, CAST(latest - last AS INTEGER) AS recency_days, CAST(last - first AS INTEGER) AS customer_lifetime_days,
+  CASE WHEN last > first THEN n / ((last - first) / CAST(30 AS DOUBLE)) ELSE CAST(n AS DOUBLE) END AS avg_monthly_purchases,
+  CAST(p AS DOUBLE) / n AS category_diversity, p AS n_categories_visited, per_month AS avg_purchases_per_month,
+  coalesce(deviation, 0) AS std_purchases_per_month, c.nome_completo""")}
+FROM base b JOIN latest USING (snapshot_date) JOIN regularity g ON g.snapshot_date = b.snapshot_date AND g.sk_cliente = b.sk_cliente
+JOIN dim_customer c ON c.sk_cliente = b.sk_cliente"""
+
+
+CUSTOMER_FEATURES_SQL = _features_as_of("SELECT max(data_venda) AS snapshot_date FROM fact", "{columns}")
+
+CUSTOMER_FEATURE_HISTORY_SQL = _features_as_of(
+    "SELECT DISTINCT last_day(data_venda) AS snapshot_date FROM fact",
+    """b.snapshot_date, {columns},
+  CASE WHEN b.snapshot_date + 60 <= (SELECT max(data_venda) FROM fact) THEN CAST(EXISTS (
+    SELECT 1 FROM fact n WHERE n.sk_cliente = b.sk_cliente AND n.data_venda > b.snapshot_date AND n.data_venda <= b.snapshot_date + 60
+  ) AS INTEGER) END AS label""",
+)
+
+CUSTOMER_LABELS_SQL = STAR_CTES + """SELECT sk_cliente, count(*) AS total_purchases,
+  CAST((SELECT max(data_venda) FROM fact) - max(data_venda) AS INTEGER) AS recency_days,
+  CAST(count(*) > 1 AND (SELECT max(data_venda) FROM fact) - max(data_venda) < 60 AS INTEGER) AS label
+FROM fact WHERE sk_cliente IS NOT NULL GROUP BY sk_cliente"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = STAR_CTES + f""", bought AS (SELECT DISTINCT f.sk_cliente, p.produto {_BY_PRODUCT} WHERE f.sk_cliente IS NOT NULL),
+buyers AS (SELECT produto, count(*) AS n FROM bought GROUP BY produto),
+customers AS (SELECT count(DISTINCT sk_cliente) AS n FROM bought),
+pairs AS (SELECT a.produto AS produto_a, b.produto AS produto_b, count(*) AS n
+  FROM bought a JOIN bought b ON a.sk_cliente = b.sk_cliente AND a.produto < b.produto GROUP BY ALL)
+SELECT produto_a, produto_b, a.n AS clientes_a, b.n AS clientes_b, p.n AS clientes_ambos,
+  CAST(p.n AS DOUBLE) * c.n / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs p JOIN buyers a ON a.produto = produto_a JOIN buyers b ON b.produto = produto_b, customers c WHERE p.n * 100 >= c.n"""
+
+COHORT_RETENTION_SQL = STAR_CTES + f""", buys AS (
+  SELECT sk_cliente, data_venda, receita, min(data_venda) OVER (PARTITION BY sk_cliente) AS first FROM fact WHERE sk_cliente IS NOT NULL),
+months AS (SELECT CAST(date_trunc('month', first) AS DATE) AS coorte,
+    CAST((year(data_venda) - year(first)) * 12 + month(data_venda) - month(first) AS INTEGER) AS meses, sk_cliente, receita FROM buys),
+sizes AS (SELECT coorte, count(DISTINCT sk_cliente) AS size FROM months GROUP BY coorte)
+SELECT coorte, meses, size AS clientes_coorte, active AS clientes_ativos, {_pct('active', 'size', 5)} AS retencao_percentual, receita_total
+FROM (SELECT coorte, meses, count(DISTINCT sk_cliente) AS active, CAST(sum(receita) AS DECIMAL(20,2)) AS receita_total
+      FROM months GROUP BY coorte, meses) JOIN sizes USING (coorte)"""
+
+QUARANTINED_LINES_SQL = STAR_CTES + """, judged AS (
+  SELECT t.source_file, t.line_no, list_filter([
+      CASE WHEN t.data_venda IS NULL THEN 'valid_data_venda' END,
+      CASE WHEN t.produto IS NULL THEN 'valid_produto' END,
+      CASE WHEN t.categoria IS NULL THEN 'valid_categoria' END,
+      CASE WHEN t.marca IS NULL THEN 'valid_marca' END,
+      CASE WHEN TRY_CAST(trunc(t.qtd) AS INTEGER) IS NULL THEN 'valid_quantidade' END,
+      CASE WHEN coalesce(TRY_CAST(trunc(t.qtd) AS INTEGER) <= 0, true) THEN 'quantidade_positiva' END,
+      CASE WHEN coalesce(""" + _CENTS.format(x="t.preco") + """ < 0, true) THEN 'preco_valido' END,
+      CASE WHEN coalesce(""" + _CENTS.format(x="t.custo") + """ < 0, true) THEN 'custo_valido' END], lambda r: r IS NOT NULL) AS regras
+  FROM typed t)
+SELECT r.*, j.regras FROM erp_sale_rows r JOIN judged j ON j.source_file = r.source_file AND j.line_no = r.line_no WHERE len(j.regras) > 0"""
+
+CUSTOMER_ACTIVITY_HISTORY_SQL = STAR_CTES + """, done AS (
+  SELECT run_id, row_number() OVER (ORDER BY started_at, run_id) AS k, started_at FROM refresh_runs WHERE outcome = 'completed'),
+commits AS (SELECT f.source_file, min(d.k) AS k FROM erp_drop_files f JOIN done d ON d.started_at >= f.landed_at GROUP BY f.source_file),
+merged AS (SELECT k, trim(nome_completo, ' ') AS nome_completo, data_venda, receita
+  FROM clean JOIN commits USING (source_file) WHERE nome_completo IS NOT NULL),
+touched AS (SELECT DISTINCT k, nome_completo FROM merged)
+SELECT d.run_id, md5(t.nome_completo) AS sk_cliente, t.nome_completo, min(m.data_venda) AS first_purchase, max(m.data_venda) AS last_purchase,
+  count(*) AS linhas, CAST(sum(m.receita) AS DECIMAL(20,2)) AS receita_total, nullif(count(*) FILTER (WHERE m.k < t.k), 0) AS linhas_anterior,
+  CAST(sum(m.receita) FILTER (WHERE m.k < t.k) AS DECIMAL(20,2)) AS receita_anterior
+FROM touched t JOIN merged m ON m.nome_completo = t.nome_completo AND m.k <= t.k JOIN done d ON d.k = t.k
+GROUP BY d.run_id, t.nome_completo"""
+
 #: Query name -> reference SQL, for the reports whose result SQL can state.
 REFERENCE_SQL = {
     "dim_customer": DIM_CUSTOMER_SQL,
@@ -346,4 +429,11 @@ REFERENCE_SQL = {
     "name_parse_failures": NAME_PARSE_FAILURES_SQL,
     "approx_top_products": APPROX_TOP_PRODUCTS_SQL,
     "ingest_restart": INGEST_RESTART_SQL,
+    "customer_features": CUSTOMER_FEATURES_SQL,
+    "customer_feature_history": CUSTOMER_FEATURE_HISTORY_SQL,
+    "customer_labels": CUSTOMER_LABELS_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
+    "quarantined_lines": QUARANTINED_LINES_SQL,
+    "customer_activity_history": CUSTOMER_ACTIVITY_HISTORY_SQL,
 }

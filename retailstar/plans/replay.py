@@ -18,9 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailstar.functions.text import trim_spaces
 from retailstar.operators.clean import TYPED_COLUMNS, standardize
 from retailstar.operators.metrics import MONEY
 from retailstar.plans.audits import utc_date
+from retailstar.sources.tables import TableStore
 
 
 def completed_run_intervals(runs: DataFrame, files: DataFrame) -> DataFrame:
@@ -122,3 +124,79 @@ def replay_into_raw(raw_rows: DataFrame, runs: DataFrame, files: DataFrame, raw_
     commits = file_commits(runs, files).select("source_file", "run_id")
     typed = standardize(raw_rows, carry=("source_file",)).join(commits, "source_file")
     typed.select("run_id", "source_file", *TYPED_COLUMNS).write.mode("overwrite").parquet(raw_path)
+
+
+ACTIVITY_HISTORY = "customer_activity_history"
+
+
+def activity_changes(runs: DataFrame, files: DataFrame, clean: DataFrame) -> DataFrame:
+    """What each completed run's files hold per customer: the changes to merge, in run order."""
+    per_file = clean.where(F.col("nome_completo").isNotNull()).groupBy(
+        "source_file", trim_spaces("nome_completo").alias("nome_completo")
+    )
+    totals = per_file.agg(
+        F.min("data_venda").alias("first_purchase"),
+        F.max("data_venda").alias("last_purchase"),
+        F.count(F.lit(1)).alias("linhas"),
+        F.sum("receita").alias("receita_total"),
+    )
+    return (
+        totals.join(file_commits(runs, files).select("source_file", "run_id", "run_order"), "source_file")
+        .groupBy("run_order", "run_id", "nome_completo")
+        .agg(
+            F.min("first_purchase").alias("first_purchase"),
+            F.max("last_purchase").alias("last_purchase"),
+            F.sum("linhas").alias("linhas"),
+            F.sum("receita_total").cast(MONEY).alias("receita_total"),
+        )
+    )
+
+
+def activity_as_of(history: DataFrame, run_order: int | None = None) -> DataFrame:
+    """The customer table as a run left it (the latest run if none is named): each customer's last row up to it."""
+    rows = history if run_order is None else history.where(F.col("run_order") <= run_order)
+    columns = [c for c in history.columns if c != "nome_completo"]
+    latest = rows.groupBy("nome_completo").agg(F.max_by(F.struct(*columns), "run_order").alias("_row"))
+    return latest.select("nome_completo", "_row.*")
+
+
+def merge_runs(store: TableStore, changes: DataFrame) -> None:
+    """Merge the changes of one or more new runs into the stored history of customer rows.
+
+    Only customers that a run touched get a new row, which holds their totals after
+    and before the run; older rows stay, so the table can be read as any run left
+    it. However runs are divided among calls, the same rows result. The window holds
+    one customer's runs, and only touched customers meet the stored table.
+    """
+    before = changes.select(*changes.columns, F.lit(True).alias("_new"))
+    if store.has(ACTIVITY_HISTORY):
+        touched = changes.select("nome_completo").distinct()
+        known = activity_as_of(store.read(ACTIVITY_HISTORY).join(touched, "nome_completo", "left_semi"))
+        before = before.unionByName(known.select(*changes.columns, F.lit(False).alias("_new")))
+    so_far = Window.partitionBy("nome_completo").orderBy("run_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    merged = before.select(
+        "run_order",
+        "run_id",
+        "nome_completo",
+        F.min("first_purchase").over(so_far).alias("first_purchase"),
+        F.max("last_purchase").over(so_far).alias("last_purchase"),
+        F.sum("linhas").over(so_far).cast("bigint").alias("linhas"),
+        F.sum("receita_total").over(so_far).cast(MONEY).alias("receita_total"),
+        F.sum("linhas").over(earlier).cast("bigint").alias("linhas_anterior"),
+        F.sum("receita_total").over(earlier).cast(MONEY).alias("receita_anterior"),
+        "_new",
+    )
+    store.append(ACTIVITY_HISTORY, merged.where("_new").drop("_new"))
+
+
+def replay_activity(store: TableStore, runs: DataFrame, files: DataFrame, clean: DataFrame) -> DataFrame:
+    """Merge the logged runs into a new customer history, a year of runs at a time, and read it back."""
+    changes = store.replace("customer_activity_changes", activity_changes(runs, files, clean))
+    by_run = runs.select("run_id", F.year("started_at").alias("_year"))
+    for row in by_run.select("_year").distinct().orderBy("_year").collect():
+        merge_runs(store, changes.join(by_run.where(F.col("_year") == row["_year"]).select("run_id"), "run_id", "left_semi"))
+    return store.read(ACTIVITY_HISTORY).select(
+        "run_id", F.md5("nome_completo").alias("sk_cliente"), "nome_completo", "first_purchase", "last_purchase",
+        "linhas", "receita_total", "linhas_anterior", "receita_anterior",
+    )

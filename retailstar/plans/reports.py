@@ -295,6 +295,33 @@ def new_customers_by_month(star: SalesStar) -> DataFrame:
     )
 
 
+def cohort_retention(star: SalesStar) -> DataFrame:
+    """Customers by month of their first purchase: how many buy again in each later month, and their revenue.
+
+    Lines combine per customer and month first, so the window that finds a
+    customer's first month is bounded by the calendar, and the one over a cohort
+    by its months. Everybody buys in month 0, which therefore gives the cohort's size.
+    """
+    month = F.col("ano") * 12 + F.col("mes")
+    per_month = star_totals(star, "customer", ["nome_completo"], ["ano", "mes"]).withColumn("_mes", month)
+    first = F.min("_mes").over(Window.partitionBy("nome_completo"))
+    active = (
+        per_month.select(first.alias("_coorte"), (F.col("_mes") - first).cast("int").alias("meses"), "receita_total")
+        .groupBy("_coorte", "meses")
+        .agg(F.count(F.lit(1)).alias("clientes_ativos"), F.sum("receita_total").cast(MONEY).alias("receita_total"))
+    )
+    size = F.first("clientes_ativos").over(Window.partitionBy("_coorte").orderBy("meses"))
+    zero_based = F.col("_coorte") - 1
+    return active.withColumn("clientes_coorte", size).select(
+        F.make_date(F.floor(zero_based / 12).cast("int"), (zero_based % 12 + 1).cast("int"), F.lit(1)).alias("coorte"),
+        "meses",
+        "clientes_coorte",
+        "clientes_ativos",
+        percent(F.col("clientes_ativos"), F.col("clientes_coorte"), precision=5, scale=0).alias("retencao_percentual"),
+        "receita_total",
+    ).orderBy("coorte", "meses")
+
+
 # Audits of the star ---------------------------------------------------------
 
 

@@ -2,8 +2,6 @@
 
 Nothing is computed when the bundle is made: each attribute is a lazy plan over
 the raw lines, and Spark prunes the columns and operators a job does not use.
-The one exception is :func:`line_grain`, which the customer feature table uses
-several times and therefore checkpoints when it is first asked for.
 A stored star (see :mod:`retailstar.plans.refresh`) can be wrapped the same way
 with :meth:`SalesStar.from_tables`.
 """
@@ -14,17 +12,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailstar.operators import clean as clean_ops
 from retailstar.operators import star as star_ops
 from retailstar.functions.calendar import month_name_pt
-from retailstar.functions.keys import surrogate_key
+from retailstar.functions.keys import key_text, surrogate_key
 from retailstar.functions.text import trim_spaces
-from retailstar.operators.metrics import merge_totals, partial_totals, rollup_lines, totals_through
+from retailstar.operators.metrics import MONTH_SUMS, merge_totals, partial_totals, rollup_lines, totals_through
 from retailstar.sources import erp
-from retailstar.sources.storage import shared_root
 
 LINEAGE = ("source_file", "line_no")
 
@@ -58,6 +55,12 @@ class SalesStar:
         """A star over stored tables: keys ``clean_sales``, ``fact_sales`` and ``dim_*``."""
         return cls(raw=None, _tables=dict(tables))
 
+    def of_files(self, files: DataFrame) -> SalesStar:
+        """The same star from only those ERP lines whose ``source_file`` is in ``files``."""
+        if self.raw is None:
+            raise ValueError("picking files needs the raw lines")
+        return SalesStar.from_raw(self.raw.join(files.select("source_file"), "source_file", "left_semi"))
+
     def _carry(self) -> tuple[str, ...]:
         source = self.raw if self.raw is not None else self.__dict__.get("typed")
         return tuple(c for c in LINEAGE if source is not None and c in source.columns)
@@ -192,55 +195,13 @@ def star_totals(star: SalesStar, dimension: str, by: Sequence[str], by_line: Seq
     return merge_totals(dated, [*by, *months, *fact_keys])
 
 
-def line_grain(star: SalesStar) -> DataFrame:
-    """Clean lines combined per (customer name or NULL, date, product attributes), stored.
-
-    One map-side-combined aggregate that customer days, customer products, the
-    customer names and the latest date can all derive from. Each of those prunes a
-    different set of its columns, so Spark would plan one scan of the lines per
-    use; the aggregate is therefore checkpointed once (a reliable checkpoint in
-    the session's shared checkpoint folder, which also cuts the lineage back to
-    the raw text) and every use reads the stored rows.
-    """
-    if "_line_grain" in star.__dict__:
-        return star.__dict__["_line_grain"]
-    margin = star_ops.line_margin(F.col("lucro"), F.col("receita"))
-    grain = star.clean.groupBy(
-        F.when(F.col("nome_completo").isNotNull(), trim_spaces("nome_completo")).alias("_nome"),
-        F.col("data_venda").alias("data_id"),
-        trim_spaces("produto").alias("_p"),
-        trim_spaces(F.coalesce("categoria", F.lit(""))).alias("_g"),
-        trim_spaces(F.coalesce("marca", F.lit(""))).alias("_m"),
-    ).agg(*_day_sums(F.col("receita"), F.col("lucro"), F.col("quantidade"), margin))
-    shared_root(star.clean.sparkSession)
-    grain = grain.checkpoint(eager=True)
-    star.__dict__["_line_grain"] = grain
-    return grain
-
-
-def _merge_day_sums(df: DataFrame, keys: list) -> DataFrame:
-    return df.groupBy(*keys).agg(
-        F.sum("n").alias("n"),
-        F.sum("receita").alias("receita"),
-        F.sum("receita_n").alias("receita_n"),
-        F.sum("lucro").alias("lucro"),
-        F.sum("quantidade").alias("quantidade"),
-        F.sum("margem").alias("margem"),
-        F.sum("margem_n").alias("margem_n"),
-    )
-
-
-def customer_days(star: SalesStar, grain: DataFrame | None = None) -> DataFrame:
+def customer_days(star: SalesStar) -> DataFrame:
     """Lines with a customer combined per (customer, sale date), with the sums features need.
 
     Columns: sk_cliente, data_id, ano, mes, n, receita, receita_n, lucro,
-    quantidade, margem, margem_n. ``grain`` may pass the stored per-line-grain
-    aggregate (see :func:`line_grain`) to derive the days from it.
+    quantidade, margem, margem_n.
     """
-    if grain is not None:
-        per = _merge_day_sums(grain.where(F.col("_nome").isNotNull()), ["_nome", "data_id"])
-        per = per.withColumn("sk_cliente", F.md5("_nome")).drop("_nome")
-    elif star.has_clean_lines:
+    if star.has_clean_lines:
         lines = star.clean.where(F.col("nome_completo").isNotNull())
         margin = star_ops.line_margin(F.col("lucro"), F.col("receita"))
         per = lines.groupBy(trim_spaces("nome_completo").alias("_nome"), F.col("data_venda").alias("data_id")).agg(
@@ -256,14 +217,6 @@ def customer_days(star: SalesStar, grain: DataFrame | None = None) -> DataFrame:
     return per.withColumn("ano", F.year("data_id")).withColumn("mes", F.month("data_id"))
 
 
-def customer_names(star: SalesStar, grain: DataFrame | None = None) -> DataFrame:
-    """The customer dimension (sk_cliente, nome_completo)."""
-    if grain is not None:
-        names = grain.where(F.col("_nome").isNotNull()).select("_nome").distinct()
-        return names.select(F.md5("_nome").alias("sk_cliente"), F.col("_nome").alias("nome_completo"))
-    return star.dim_customer
-
-
 def _day_sums(receita: Column, lucro: Column, quantidade: Column, margem: Column) -> list[Column]:
     return [
         F.count(F.lit(1)).alias("n"),
@@ -276,27 +229,58 @@ def _day_sums(receita: Column, lucro: Column, quantidade: Column, margem: Column
     ]
 
 
-def customer_products(star: SalesStar, grain: DataFrame | None = None) -> DataFrame:
-    """Distinct (sk_cliente, sk_produto) pairs of lines with a customer."""
-    if grain is not None:
-        per = grain.where(F.col("_nome").isNotNull()).select("_nome", "_p", "_g", "_m").distinct()
-        return per.select(F.md5("_nome").alias("sk_cliente"), surrogate_key("_p", "_g", "_m").alias("sk_produto")).distinct()
+def customer_months(star: SalesStar, until: Column | None = None) -> DataFrame:
+    """Lines combined per (customer, calendar month), the grain of features and cohorts.
+
+    Columns: ``cliente`` (the trimmed name over clean lines, the customer key over
+    a stored star, NULL for lines without a customer), ``inicio`` (first day of the
+    month), the sums of :func:`_day_sums`, ``primeira`` and ``ultima`` (first and
+    last sale date) and ``produtos_novos``, the product keys that the customer had
+    never bought before that month. ``until`` leaves out later lines.
+
+    Lines combine per customer, product and month on the map side first. The
+    window that finds a product's first month sees the months of one customer and
+    product, so its partitions are bounded by the calendar.
+    """
     if star.has_clean_lines:
-        lines = star.clean.where(F.col("nome_completo").isNotNull())
-        per = lines.groupBy(
-            trim_spaces("nome_completo").alias("_c"),
-            trim_spaces("produto").alias("_p"),
-            trim_spaces(F.coalesce("categoria", F.lit(""))).alias("_g"),
-            trim_spaces(F.coalesce("marca", F.lit(""))).alias("_m"),
-        ).agg(F.count(F.lit(1)).alias("_n"))
-        return per.select(F.md5("_c").alias("sk_cliente"), surrogate_key("_p", "_g", "_m").alias("sk_produto")).distinct()
-    return star.fact.where(F.col("sk_cliente").isNotNull()).select("sk_cliente", "sk_produto").distinct()
+        named = F.col("nome_completo").isNotNull()
+        product = key_text(trim_spaces("produto"), trim_spaces("categoria"), trim_spaces("marca"))
+        lines = star.clean.select(
+            F.when(named, trim_spaces("nome_completo")).alias("cliente"),
+            F.when(named, product).alias("produto"),
+            F.col("data_venda").alias("data_id"),
+            "receita", "lucro", "quantidade",
+            star_ops.line_margin(F.col("lucro"), F.col("receita")).alias("margem"),
+        )
+    else:
+        lines = star.fact.join(star.dim_calendar.select("sk_data", "data_id"), "sk_data").select(
+            F.col("sk_cliente").alias("cliente"),
+            F.when(F.col("sk_cliente").isNotNull(), F.col("sk_produto")).alias("produto"),
+            "data_id", "receita", "lucro", "quantidade", F.col("margem_percentual").alias("margem"),
+        )
+    if until is not None:
+        lines = lines.where(F.col("data_id") <= until)
+    per_product = lines.groupBy("cliente", "produto", F.trunc("data_id", "month").alias("inicio")).agg(
+        *_day_sums(*[F.col(c) for c in ("receita", "lucro", "quantidade", "margem")]),
+        F.min("data_id").alias("primeira"),
+        F.max("data_id").alias("ultima"),
+    )
+    earlier = Window.partitionBy("cliente", "produto").orderBy("inicio")
+    first_month = F.col("produto").isNotNull() & (F.row_number().over(earlier) == 1)
+    return (
+        per_product.withColumn("_novo", first_month.cast("bigint"))
+        .groupBy("cliente", "inicio")
+        .agg(
+            *[F.sum(c).alias(c) for c in MONTH_SUMS],
+            F.min("primeira").alias("primeira"),
+            F.max("ultima").alias("ultima"),
+            F.sum("_novo").alias("produtos_novos"),
+        )
+    )
 
 
-def latest_sale_date(star: SalesStar, grain: DataFrame | None = None) -> Column:
+def latest_sale_date(star: SalesStar) -> Column:
     """Scalar subquery: the latest sale date over all fact lines."""
-    if grain is not None:
-        return grain.agg(F.max("data_id")).scalar()
     if star.has_clean_lines:
         return star.clean.agg(F.max("data_venda")).scalar()
     keys = star.fact.select("sk_data").distinct()

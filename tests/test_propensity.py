@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from retailstar.operators import features as feat
 from retailstar.operators import propensity as prop
 from retailstar.plans import propensity
 from retailstar.plans.star_model import SalesStar
+from retailstar.sources.erp import read_drop_files
+from retailstar.sources.storage import new_workspace
+from retailstar.sources.tables import TableStore
 
 
 @pytest.fixture(scope="module")
 def workspace(spark, small_dir):
-    return propensity.PropensityWorkspace.create(spark, SalesStar.from_data_dir(spark, small_dir))
+    store = TableStore(spark, new_workspace(spark, "propensity_test"))
+    return propensity.PropensityWorkspace(SalesStar.from_data_dir(spark, small_dir), store)
 
 
 def test_split_is_disjoint_complete_and_stable(spark, workspace):
-    ts = workspace.training_set
+    ts = workspace.customers
     assert ts.select("sk_cliente").distinct().count() == ts.count()
     again = prop.assign_split(ts.drop("split").repartition(3)).select("sk_cliente", "split")
     assert again.exceptAll(ts.select("sk_cliente", "split")).count() == 0
@@ -36,13 +41,13 @@ def test_scaled_features_divide_by_sample_deviation(spark, workspace):
 
 
 def test_leaderboard_scores_and_reload(spark, workspace):
-    board = workspace.model_leaderboard().collect()
+    board = workspace.train().collect()
     assert [r["model"] for r in board] == prop.MODEL_ORDER
     assert sum(r["is_best"] for r in board) == 1
     assert all(0.0 <= r["auc"] <= 1.0 and 0.0 <= r["accuracy"] <= 1.0 and r["n_features"] == 15 for r in board)
     assert max(r["auc"] for r in board) >= 0.9
-    scores = workspace.purchase_scores()
-    n = workspace.training_set.count()
+    scores = workspace.score()
+    n = workspace.customers.count()
     assert scores.count() == n and scores.select("sk_cliente").distinct().count() == n
     assert scores.where((F.col("purchase_probability") < 0) | (F.col("purchase_probability") > 1)).count() == 0
     agree = scores.where(F.col("prediction") == F.col("label").cast("double")).count()
@@ -53,7 +58,7 @@ def test_leaderboard_scores_and_reload(spark, workspace):
     deciles = propensity.score_deciles(scores)
     assert deciles.agg(F.sum("customers")).first()[0] == n
     first = sorted(scores.collect())
-    assert sorted(workspace.purchase_scores().collect()) == first  # the reloaded model scores the same
+    assert sorted(workspace.score().collect()) == first  # the reloaded model scores the same
 
 
 def test_forward_model_ranks_held_out_customers(spark, small_dir):
@@ -65,3 +70,64 @@ def test_forward_model_ranks_held_out_customers(spark, small_dir):
     wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
     assert wins / (len(pos) * len(neg)) >= 0.65
     assert scored.count() == scored.select("sk_cliente").distinct().count()
+
+
+def test_scoring_needs_a_stored_model(spark, workspace, scratch):
+    with pytest.raises(LookupError, match="best_model"):
+        propensity.PropensityWorkspace(workspace.star, TableStore(spark, scratch)).score()
+
+
+def test_scheduled_scoring_trains_once_and_replaces_the_scores(spark, workspace, small_dir, scratch, monkeypatch):
+    trained_on = []
+    train = prop.train_candidates
+
+    def counted(train_rows, *args):
+        trained_on.append(train_rows.count())
+        return train(train_rows, *args)
+
+    monkeypatch.setattr(prop, "train_candidates", counted)
+    store = TableStore(spark, scratch)
+    scores = propensity.scheduled_scoring(workspace.star, read_drop_files(spark, small_dir), store).collect()
+    assert len(trained_on) == 1
+    everyone = {r.sk_cliente: r.label for r in workspace.customers.select("sk_cliente", "label").collect()}
+    assert {r.sk_cliente: r.label for r in scores} == everyone
+    assert sum(r.prediction == r.label for r in scores) >= 0.85 * len(scores)
+    again = propensity.PropensityWorkspace(workspace.star, store).score()
+    assert sorted(again.collect()) == sorted(scores) == sorted(store.read(propensity.SCORES).collect())
+    assert len(trained_on) == 1
+
+
+def test_the_leaderboard_grows_from_run_to_run(spark, scratch, monkeypatch):
+    fitted = [prop.TrainedModel(name, None, 0.5, 0.5) for name in prop.MODEL_ORDER]
+    monkeypatch.setattr(prop, "train_candidates", lambda *_: fitted)
+    monkeypatch.setattr(TableStore, "save_model", lambda *_: None)
+    store = TableStore(spark, scratch)
+    customers = spark.createDataFrame([("k", "train")], "sk_cliente string, split string")
+    for run in (1, 2):
+        workspace = propensity.PropensityWorkspace(None, store)
+        workspace.__dict__["customers"] = customers
+        assert workspace.train().count() == 3
+        assert store.read(propensity.LEADERBOARD).count() == 3 * run
+
+
+def test_each_month_trains_on_known_outcomes_only(spark, small_dir, scratch):
+    history = propensity.feature_history(SalesStar.from_data_dir(spark, small_dir))
+    months = history.where("snapshot_date >= '2022-01-01' and snapshot_date < '2022-07-01'")
+    store = TableStore(spark, scratch)
+    stored = store.replace("history", months)
+    rows = {str(r.snapshot_date): r for r in propensity.monthly_retraining(stored, store).collect()}
+    size = {str(r.snapshot_date): r["count"] for r in stored.groupBy("snapshot_date").count().collect()}
+    assert sorted(rows) == ["2022-04-30", "2022-05-31", "2022-06-30"]  # 28 February is 59 days before 28 April
+    assert rows["2022-04-30"].linhas_treino == size["2022-01-31"] + size["2022-02-28"]
+    assert rows["2022-06-30"].clientes == size["2022-06-30"]
+    assert all(0 <= r.auc <= 1 and 0 <= r.accuracy <= 1 for r in rows.values())
+    model = PipelineModel.load(f"{store.path(propensity.MONTHLY_MODELS)}/2022-05-31")
+    assert model.transform(prop.numeric(stored, feat.MODEL_INPUTS)).count() == stored.count()
+
+
+def test_both_feature_sets_see_the_same_later_purchases(spark, small_dir, scratch):
+    star = SalesStar.from_data_dir(spark, small_dir)
+    rows = propensity.feature_set_comparison(star, TableStore(spark, scratch)).collect()
+    assert [(r.feature_set, r.n_features) for r in rows] == [("small", 11)] * 3 + [("full", 15)] * 3
+    best = max(r.auc for r in rows)
+    assert [r.is_best for r in rows].index(True) == [r.auc for r in rows].index(best) and sum(r.is_best for r in rows) == 1
