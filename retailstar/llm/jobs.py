@@ -6,7 +6,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailstar.llm import chat, decontamination, licenses, mixing, quality, repeats, sharding, similar_texts, token_store, urls
+from retailstar.llm import (
+    chat,
+    decontamination,
+    exact_copies,
+    licenses,
+    mixing,
+    quality,
+    ranking,
+    repeats,
+    sharding,
+    similar_texts,
+    token_store,
+    urls,
+    whitening,
+)
 from retailstar.sources.erp import read_table
 
 URL_RULES = [
@@ -69,3 +83,18 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is left without passages of 50 bytes or more that earlier documents have."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's 32 largest components, without correlation and of equal spread."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return ranking.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def marked_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document that stays for every document, the first one with an equal text."""
+    return exact_copies.mark_copies(read_table(spark, data_dir, "documents"))
