@@ -12,11 +12,13 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +38,12 @@ TAKES = np.append(COUNTS, 1)
 
 STORED = "chunk long, n_chunk long, doc_ids array<long>, n_tokens array<long>, block_words binary, words binary"
 
-# Pieces that byte-level byte-pair encoding never joins, and characters on whose classes all
-# regular-expression libraries agree.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Characters on whose classes all regular-expression libraries agree, and the letters and digits among them.
 UNCOMMON = re.compile("[^\t\n\r -~¡-ſ‐-‧€]")
-KNOWN_PIECES = 300_000
+LETTER, DIGIT = "A-Za-zªµºÀ-ÖØ-öø-ſ", "0-9²³¹¼-¾"
+# Pieces that byte-level byte-pair encoding never joins, for texts without uncommon characters.
+PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{DIGIT}]+| ?[^\s{LETTER}{DIGIT}]+|\s+(?!\S)|\s+")
+REMEMBERED = 500_000
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,12 +105,18 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return ids
 
 
+def forget_half(known: dict) -> None:
+    """Make room by dropping the entries remembered first; frequent ones soon come back."""
+    for key in list(islice(known, len(known) // 2)):
+        del known[key]
+
+
 class Encoder:
     """Token ids of texts by a byte-level tokenizer file; equal to encoding each whole text.
 
-    The pieces of a text are encoded independently of each other, and most come up again, so
-    their ids are remembered (up to ``KNOWN_PIECES`` of them, then from new). Texts with
-    uncommon characters or the spelling of an added token go to the tokenizer whole.
+    The pieces of a text are encoded independently of each other, and a space always starts a piece unless
+    more white space follows it. So the ids of pieces, and of all that stands between two spaces, are remembered, up to
+    ``REMEMBERED`` of each. Texts with uncommon characters or the spelling of an added token go to the tokenizer whole.
     """
 
     def __init__(self, path: str):
@@ -116,22 +125,43 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         if UNCOMMON.search(text) or any(a in text for a in self.added):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        pieces, known = PIECE.findall(text), self.known
+        if text.endswith(" ") or any(pair in text for pair in ("  ", " \n", " \t", " \r")):
+            return self.by_piece([text])[0]
+        first, *words = text.split(" ")
+        known = self.words
         try:
-            return b"".join([known[p] for p in pieces])
+            rest = [known[w] for w in words]
         except KeyError:
-            if len(known) > KNOWN_PIECES:
-                known.clear()
-            new = [p for p in dict.fromkeys(pieces) if p not in known]
-            for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                known[piece] = np.array(found.ids, dtype="<u4").tobytes()
-            return b"".join([known[p] for p in pieces])
+            if len(known) > REMEMBERED:
+                forget_half(known)
+            new = [w for w in dict.fromkeys(words) if w not in known]
+            known.update(zip(new, self.by_piece([f" {w}" for w in new]), strict=True))
+            rest = [known[w] for w in words]
+        return b"".join(self.by_piece([first]) + rest)
+
+    def by_piece(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, put together from those of its pieces."""
+        found, known = [PIECE.findall(text) for text in texts], self.pieces
+        if len(known) > REMEMBERED:
+            forget_half(known)
+        new = [p for p in dict.fromkeys(chain.from_iterable(found)) if p not in known]
+        if new:
+            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(new, encoded, strict=True))
+        return [b"".join([known[p] for p in pieces]) for pieces in found]
+
+
+@cache
+def encoder_of(path: str) -> Encoder:
+    """One encoder a process, so that each task starts with what earlier ones remember."""
+    return Encoder(path)
 
 
 CHUNK_TYPE = pa.schema(
@@ -165,7 +195,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int =
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_file)
+        encoder = encoder_of(tokenizer_file)
         chunk = TaskContext.get().partitionId() << 32
         doc_ids, texts, size = [], [], 0
         for batch in batches:
