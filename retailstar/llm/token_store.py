@@ -15,7 +15,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,7 @@ UNCOMMON = re.compile("[^\t\n\r -~¡-ſ‐-‧€]")
 LETTER, DIGIT = "A-Za-zªµºÀ-ÖØ-öø-ſ", "0-9²³¹¼-¾"
 # Pieces that byte-level byte-pair encoding never joins, for texts without uncommon characters.
 PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{DIGIT}]+| ?[^\s{LETTER}{DIGIT}]+|\s+(?!\S)|\s+")
-REMEMBERED = 500_000
+REMEMBERED = 700_000
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,6 +125,9 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True  # Ġ spells a space
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
@@ -136,15 +139,19 @@ class Encoder:
             return self.by_piece([text])[0]
         first, *words = text.split(" ")
         known = self.words
-        try:
-            rest = [known[w] for w in words]
-        except KeyError:
-            if len(known) > REMEMBERED:
-                forget_half(known)
-            new = [w for w in dict.fromkeys(words) if w not in known]
-            known.update(zip(new, self.by_piece([f" {w}" for w in new]), strict=True))
-            rest = [known[w] for w in words]
-        return b"".join(self.by_piece([first]) + rest)
+        if len(known) > REMEMBERED:
+            forget_half(known)
+        ids = list(map(known.get, words))
+        if None in ids:
+            missing = [i for i, found in enumerate(ids) if found is None]
+            new = list(dict.fromkeys([words[i] for i in missing]))
+            whole = [w for w in new if w.isalpha()]  # letters after a space are one piece
+            mixed = [w for w in new if not w.isalpha()]
+            known.update(zip(whole, self.after_spaces(whole), strict=True))
+            known.update(zip(mixed, self.by_piece([f" {w}" for w in mixed]), strict=True))
+            for i in missing:
+                ids[i] = known[words[i]]
+        return b"".join(self.by_piece([first]) + ids)
 
     def by_piece(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, put together from those of its pieces."""
@@ -152,11 +159,25 @@ class Encoder:
         if len(known) > REMEMBERED:
             forget_half(known)
         new = [p for p in dict.fromkeys(chain.from_iterable(found)) if p not in known]
-        if new:
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(new, encoded, strict=True))
+        known.update((p, self.words[p[1:]]) for p in new if p[0] == " " and p[1:] in self.words)
+        new = [p for p in new if p not in known]
+        known.update(zip(new, self.tokenize(new), strict=True))
         return [b"".join([known[p] for p in pieces]) for pieces in found]
 
+    def after_spaces(self, words: list[str]) -> list[bytes]:
+        """The ids of each word of letters with a space before it; all are encoded as one text, cut where a space starts a token."""
+        if not words:
+            return []
+        (encoded,) = self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)
+        ids = np.array(encoded.ids, dtype="<u4")
+        cuts = [*(4 * np.flatnonzero(self.spaced[ids])).tolist(), 4 * len(ids)]
+        raw = ids.tobytes()
+        return [raw[start:end] for start, end in pairwise(cuts)]
+
+    def tokenize(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece from the tokenizer."""
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)] if pieces else []
+
 
 @cache
 def encoder_of(path: str) -> Encoder:
