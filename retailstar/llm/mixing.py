@@ -92,6 +92,7 @@ def taken_words(docs: DataFrame, weights: list[float], share: float, max_epochs:
 def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.0, max_epochs: int = 2) -> DataFrame:
     """The documents of the mix with all their columns, each row as often as the mix takes it."""
     taken = mix_sources(docs, weights, share, max_epochs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(taken.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    return repeated.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).select(*columns)
+    # Each row travels as one value, so its columns can have any names.
+    rows = docs.select(F.struct("*").alias("document"))
+    repeated = rows.join(taken.where("_copies > 0"), F.col("document.doc_id").eqNullSafe(F.col("_id")))
+    return repeated.select("document", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("document.*")

@@ -114,9 +114,10 @@ def sharded_documents(docs: DataFrame, shards: int, dimensions: tuple[str, ...]
     known_id = F.coalesce(F.col("doc_id"), F.lit(-1)).alias("_id"), F.col("doc_id").isNull().alias("_none")
     starts = running_totals(on_curve, [F.col("_curve"), F.col("doc_id")], _start="_rows").select(*known_id, "_start")
     # The join and the count of copies need the same partitions, so texts are exchanged once for both.
-    joined = docs.select(*columns, *known_id).join(starts, ["_id", "_none"])
+    # Each row travels as one value, so its columns can have any names.
+    joined = docs.select(F.struct(*columns).alias("document"), *known_id).join(starts, ["_id", "_none"])
     copy = F.row_number().over(Window.partitionBy("_id", "_none").orderBy("_start")) - 1
     total = docs.agg(F.count("*").alias("_total"))
     numbered = joined.withColumn("_rank", F.col("_start") + copy)
-    spread = placed(numbered, F.col("_rank"), total, shards).select(*columns, "shard", "slot")
+    spread = placed(numbered, F.col("_rank"), total, shards).select("document.*", "shard", "slot")
     return spread.repartitionById(shards, "shard").sortWithinPartitions("slot")

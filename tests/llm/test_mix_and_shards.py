@@ -80,3 +80,14 @@ def test_pipeline_keeps_whole_documents(spark, small_dir):
     assert shards.columns == [*docs.columns, "shard", "slot"]
     assert shards.select(*docs.columns).distinct().join(docs, docs.columns, "left_anti").count() == 0
     assert 0 < shards.select("doc_id").distinct().count() < docs.count()
+
+
+def test_columns_of_documents_can_have_any_names(spark, odd_docs, small_dir):
+    """All stages take columns named like those they work with, and give them back unchanged."""
+    taken = ["_id", "_copies", "_start", "_rank", "_total", "_rows", "_none", "document", "key", "a.b", "copies", "digest"]
+    docs = odd_docs.select("*", *[F.lit(name).alias(name) for name in taken])
+    for _, stage in STAGES:
+        out = stage(spark, docs, small_dir)
+        assert [c for c in out.columns if c not in ("shard", "slot")] == [c for c in docs.columns if c != "shard"]
+        rows = out.select(*[F.col(f"`{c}`") for c in taken]).distinct().collect()
+        assert [tuple(r) for r in rows] == [tuple(taken)]
