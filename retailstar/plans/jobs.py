@@ -213,6 +213,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cohort_retention(_star(spark, data_dir))
 
 
+def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How volume, prices, costs, new and discontinued products changed each category's yearly profit."""
+    return reports.profit_bridge(_star(spark, data_dir))
+
+
 # Quality and lineage ----------------------------------------------------------
 
 

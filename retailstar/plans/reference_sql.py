@@ -363,6 +363,24 @@ SELECT coorte, meses, size AS clientes_coorte, active AS clientes_ativos, {_pct(
 FROM (SELECT coorte, meses, count(DISTINCT sk_cliente) AS active, CAST(sum(receita) AS DECIMAL(20,2)) AS receita_total
       FROM months GROUP BY coorte, meses) JOIN sizes USING (coorte)"""
 
+PROFIT_BRIDGE_SQL = STAR_CTES + """, y AS (
+  SELECT categoria, produto, CAST(year(data_venda) AS INTEGER) AS ano, sum(quantidade) AS q, sum(receita) AS r, sum(lucro) AS l
+  FROM clean WHERE receita IS NOT NULL AND lucro IS NOT NULL GROUP BY ALL),
+later AS (SELECT DISTINCT ano FROM y WHERE ano - 1 IN (SELECT ano FROM y)),
+pairs AS (
+  SELECT k.categoria, k.produto, k.ano, a.q AS q0, a.r AS r0, a.l AS l0, b.q AS q1, b.r AS r1, b.l AS l1
+  FROM (SELECT DISTINCT categoria, produto, later.ano FROM y, later) k
+  LEFT JOIN y a ON a.categoria = k.categoria AND a.produto = k.produto AND a.ano = k.ano - 1
+  LEFT JOIN y b ON b.categoria = k.categoria AND b.produto = k.produto AND b.ano = k.ano
+  WHERE a.q IS NOT NULL OR b.q IS NOT NULL)
+SELECT categoria, ano, CAST(coalesce(sum(l0), 0) AS DECIMAL(20,2)) AS lucro_anterior, CAST(coalesce(sum(l1), 0) AS DECIMAL(20,2)) AS lucro_total,
+  coalesce(sum((q1 - q0) * (CAST(l0 AS DOUBLE) / q0)), 0) AS efeito_volume,
+  coalesce(sum((CAST(r1 AS DOUBLE) / q1 - CAST(r0 AS DOUBLE) / q0) * q1), 0) AS efeito_preco,
+  coalesce(sum((CAST(r0 - l0 AS DOUBLE) / q0 - CAST(r1 - l1 AS DOUBLE) / q1) * q1), 0) AS efeito_custo,
+  CAST(coalesce(sum(l1) FILTER (WHERE q0 IS NULL), 0) AS DECIMAL(20,2)) AS produtos_novos,
+  CAST(coalesce(-sum(l0) FILTER (WHERE q1 IS NULL), 0) AS DECIMAL(20,2)) AS produtos_descontinuados
+FROM pairs GROUP BY categoria, ano"""
+
 QUARANTINED_LINES_SQL = STAR_CTES + """, judged AS (
   SELECT t.source_file, t.line_no, list_filter([
       CASE WHEN t.data_venda IS NULL THEN 'valid_data_venda' END,

@@ -322,6 +322,49 @@ def cohort_retention(star: SalesStar) -> DataFrame:
     ).orderBy("coorte", "meses")
 
 
+def profit_bridge(star: SalesStar) -> DataFrame:
+    """Why each category's profit differs from the year before: volume, prices, costs, new and discontinued products.
+
+    Lines combine per product and year first. Each of these rows then counts twice, as
+    the later year of its own and as the earlier one of the next, so both years of a product
+    meet in one grouping instead of a join. The five effects add up to the change in profit.
+    """
+    lines = star.clean.where(F.col("receita").isNotNull() & F.col("lucro").isNotNull())
+    per_year = lines.groupBy("categoria", "produto", F.year("data_venda").alias("ano")).agg(
+        F.sum("quantidade").alias("q"), F.sum("receita").alias("r"), F.sum("lucro").alias("l")
+    )
+    years = lines.select(F.year("data_venda").alias("ano")).distinct()
+    compared = years.join(years.select((F.col("ano") + 1).alias("ano")), "ano")
+    roles = F.explode(F.array(*[F.struct((F.col("ano") + i).alias("ano"), F.lit(i).alias("ago")) for i in (0, 1)])).alias("_role")
+    both = per_year.select("categoria", "produto", "q", "r", "l", roles).groupBy("categoria", "produto", F.col("_role.ano").alias("ano"))
+    sums = both.agg(*[F.sum(F.when(F.col("_role.ago") == ago, F.col(c))).alias(f"{c}{1 - ago}") for c in "qrl" for ago in (0, 1)])
+
+    def unit(value: Column, year: int) -> Column:
+        return value.cast("double") / F.col(f"q{year}")
+
+    def effect(of_product: Column, name: str) -> Column:
+        return F.coalesce(F.sum(of_product), F.lit(0.0)).alias(name)
+
+    def money(of_product: Column, name: str) -> Column:
+        return F.coalesce(F.sum(of_product), F.lit(0)).cast(MONEY).alias(name)
+
+    cost0, cost1 = F.col("r0") - F.col("l0"), F.col("r1") - F.col("l1")
+    return (
+        sums.join(F.broadcast(compared), "ano")
+        .groupBy("categoria", "ano")
+        .agg(
+            money(F.col("l0"), "lucro_anterior"),
+            money(F.col("l1"), "lucro_total"),
+            effect((F.col("q1") - F.col("q0")) * unit(F.col("l0"), 0), "efeito_volume"),
+            effect((unit(F.col("r1"), 1) - unit(F.col("r0"), 0)) * F.col("q1"), "efeito_preco"),
+            effect((unit(cost0, 0) - unit(cost1, 1)) * F.col("q1"), "efeito_custo"),
+            money(F.when(F.col("q0").isNull(), F.col("l1")), "produtos_novos"),
+            money(F.when(F.col("q1").isNull(), -F.col("l0")), "produtos_descontinuados"),
+        )
+        .orderBy("categoria", "ano")
+    )
+
+
 # Audits of the star ---------------------------------------------------------
 
 

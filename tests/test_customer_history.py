@@ -120,6 +120,23 @@ def test_history_shows_what_each_run_changed(spark, scratch):
     assert {r.nome_completo: r.linhas for r in replay.activity_as_of(history, 2).collect()} == {"Ana Silva": 3, "Rui Costa": 1}
 
 
+def test_effects_explain_the_change_in_profit(spark, scratch):
+    """Mice: 1 at 10 (cost 4), then 3 at 12 (cost 5). A cable only in the first year, a pad only in the second."""
+
+    def sale(day, product, price, cost, quantity):
+        return (day, product, "P", price, cost, "Acme", quantity, ANA, "Brasil - América do Sul", None)
+
+    lines = [
+        sale("2023-05-01", "Mouse", "10.00", "4.00", "1"), sale("2023-06-01", "Cabo", "5.00", "3.00", "1"),
+        sale("2024-05-01", "Mouse", "12.00", "5.00", "3"), sale("2024-06-01", "Pad", "8.00", "9.00", "2"),
+    ]
+    store_lines(spark, scratch, lines)
+    (row,) = jobs.profit_bridge(spark, scratch).collect()
+    assert (row.categoria, row.ano, row.lucro_anterior, row.lucro_total) == ("P", 2024, 8, 19)
+    assert (row.efeito_volume, row.efeito_preco, row.efeito_custo) == pytest.approx((12, 6, -3))
+    assert (row.produtos_novos, row.produtos_descontinuados) == (-2, -2)
+
+
 def _stored(spark, folder, sales):
     rows = [(file, i, *line(day, "Mouse", "P", "Acme", who)) for i, (file, day, who) in enumerate(sales)]
     spark.createDataFrame(rows, SALE_ROWS_SCHEMA).write.parquet(f"{folder}/erp_sale_rows.parquet")

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from retailstar.plans import jobs
-from retailstar.plans.reference_sql import REFERENCE_SQL
+from retailstar.plans.reference_sql import PROFIT_BRIDGE_SQL, REFERENCE_SQL
 
 TABLES = ["erp_sale_rows", "erp_drop_files", "refresh_runs"]
 
@@ -42,3 +42,12 @@ def test_report_matches_reference_sql(spark, duck, small_dir, name):
     got = _normalize([tuple(r) for r in getattr(jobs, name)(spark, small_dir).collect()])
     assert len(got) == len(want)
     assert got == want
+
+
+def test_profit_bridge_matches_reference_sql(spark, duck, small_dir):
+    """Its effects are sums of doubles, so they are compared to a thousandth."""
+    want = sorted(duck.execute(PROFIT_BRIDGE_SQL).fetchall())
+    got = sorted(tuple(r) for r in jobs.profit_bridge(spark, small_dir).collect())
+    assert [r[:2] for r in got] == [r[:2] for r in want]
+    for g, w in zip(got, want):
+        assert [float(v) for v in g[2:]] == pytest.approx([float(v) for v in w[2:]], abs=1e-3)
