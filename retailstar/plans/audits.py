@@ -226,3 +226,29 @@ def name_parse_failures(star: SalesStar) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("receita").cast(MONEY).alias("receita_total"))
         .orderBy("field", F.col("lines").desc(), "raw_value")
     )
+
+
+def suspect_prices(star: SalesStar, factor: int = 5, min_lines: int = 5) -> DataFrame:
+    """Clean lines whose price or cost is more than ``factor`` times the product's median, or less than that part of it.
+
+    Products with fewer than ``min_lines`` lines are not judged. Medians are exact; they are
+    merged from counts per distinct value, so a product that many lines share stays small. The
+    join back to the lines is left to adaptive execution, which splits a skewed product.
+    """
+    usual = (
+        star.clean.groupBy("produto")
+        .agg(
+            F.count(F.lit(1)).alias("_lines"),
+            F.median("preco_unitario").cast("decimal(11,3)").alias("preco_usual"),
+            F.median("custo_unitario").cast("decimal(11,3)").alias("custo_usual"),
+        )
+        .where(F.col("_lines") >= min_lines)
+    )
+    reasons = []
+    for what, value in (("preco", "preco_unitario"), ("custo", "custo_unitario")):
+        reasons.append(F.when(F.col(value) > F.col(f"{what}_usual") * factor, f"{what}_alto"))
+        reasons.append(F.when(F.col(value) * factor < F.col(f"{what}_usual"), f"{what}_baixo"))
+    judged = star.clean.join(usual, "produto").withColumn("motivos", F.array_compact(F.array(*reasons)))
+    return judged.where(F.size("motivos") > 0).select(
+        "source_file", "line_no", "produto", "preco_unitario", "preco_usual", "custo_unitario", "custo_usual", "receita", "motivos"
+    )

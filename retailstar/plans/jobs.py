@@ -233,6 +233,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.quality_report(_star(spark, data_dir))
 
 
+def suspect_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines whose price or cost is far from the product's usual one, with the reasons."""
+    return audits.suspect_prices(_star(spark, data_dir))
+
+
 def rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per clean rule among dated lines with a quantity."""
     return audits.rule_failures(_star(spark, data_dir))

@@ -381,6 +381,22 @@ SELECT categoria, ano, CAST(coalesce(sum(l0), 0) AS DECIMAL(20,2)) AS lucro_ante
   CAST(coalesce(-sum(l0) FILTER (WHERE q1 IS NULL), 0) AS DECIMAL(20,2)) AS produtos_descontinuados
 FROM pairs GROUP BY categoria, ano"""
 
+SUSPECT_PRICES_SQL = STAR_CTES + """, ranked AS (
+  SELECT produto, preco_unitario AS p, custo_unitario AS c, count(*) OVER (PARTITION BY produto) AS n,
+    row_number() OVER (PARTITION BY produto ORDER BY preco_unitario) AS kp, row_number() OVER (PARTITION BY produto ORDER BY custo_unitario) AS kc
+  FROM clean),
+usual AS (
+  SELECT produto,
+    CAST((max(p) FILTER (WHERE kp = (n + 1) // 2) + max(p) FILTER (WHERE kp = n // 2 + 1)) * 0.5 AS DECIMAL(11,3)) AS preco_usual,
+    CAST((max(c) FILTER (WHERE kc = (n + 1) // 2) + max(c) FILTER (WHERE kc = n // 2 + 1)) * 0.5 AS DECIMAL(11,3)) AS custo_usual
+  FROM ranked WHERE n >= 5 GROUP BY produto)
+SELECT * FROM (
+  SELECT source_file, line_no, produto, preco_unitario, preco_usual, custo_unitario, custo_usual, receita, list_filter([
+      CASE WHEN preco_unitario > 5 * preco_usual THEN 'preco_alto' END, CASE WHEN 5 * preco_unitario < preco_usual THEN 'preco_baixo' END,
+      CASE WHEN custo_unitario > 5 * custo_usual THEN 'custo_alto' END, CASE WHEN 5 * custo_unitario < custo_usual THEN 'custo_baixo' END
+    ], lambda r: r IS NOT NULL) AS motivos
+  FROM clean JOIN usual USING (produto)) WHERE len(motivos) > 0"""
+
 QUARANTINED_LINES_SQL = STAR_CTES + """, judged AS (
   SELECT t.source_file, t.line_no, list_filter([
       CASE WHEN t.data_venda IS NULL THEN 'valid_data_venda' END,
@@ -453,5 +469,6 @@ REFERENCE_SQL = {
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "cohort_retention": COHORT_RETENTION_SQL,
     "quarantined_lines": QUARANTINED_LINES_SQL,
+    "suspect_prices": SUSPECT_PRICES_SQL,
     "customer_activity_history": CUSTOMER_ACTIVITY_HISTORY_SQL,
 }

@@ -137,6 +137,16 @@ def test_effects_explain_the_change_in_profit(spark, scratch):
     assert (row.produtos_novos, row.produtos_descontinuados) == (-2, -2)
 
 
+def test_prices_far_from_the_usual_one(spark, scratch):
+    """Prices around 10: exactly 5 times that is still usual, more is not, and nor is a free product."""
+    prices = ["10.00", "10.00", "10.00", "10.00", "50.00", "50.01", "0"]
+    lines = [("2024-01-01", "Mouse", "P", price, "4.00", "Acme", "1", ANA, None, None) for price in prices]
+    few = [("2024-01-01", "Pad", "P", price, "4.00", "Acme", "1", ANA, None, None) for price in ("1.00", "1.00", "1.00", "900.00")]
+    store_lines(spark, scratch, lines + few)
+    rows = jobs.suspect_prices(spark, scratch).collect()
+    assert sorted((r.line_no, r.preco_usual, r.motivos) for r in rows) == [(6, 10, ["preco_alto"]), (7, 10, ["preco_baixo"])]
+
+
 def _stored(spark, folder, sales):
     rows = [(file, i, *line(day, "Mouse", "P", "Acme", who)) for i, (file, day, who) in enumerate(sales)]
     spark.createDataFrame(rows, SALE_ROWS_SCHEMA).write.parquet(f"{folder}/erp_sale_rows.parquet")
