@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from retailstar.llm import quality
-from retailstar.llm.decontamination import find_leaks, without_leaks
+from retailstar.llm.decontamination import find_leaks, text_words, weighted_ngrams, windows_in_place, without_leaks
 from retailstar.llm.quality import ORDER, good_documents, judge_quality, log_chances, smoothed, symbol_table, text_grams
 from tests.llm.conftest import made_up_text
 
@@ -111,6 +113,59 @@ def test_passages_with_a_changed_run_of_words_are_found(spark):
     assert {(r.doc_id, r.item_id, r.first_word, round(r.similarity, 6)) for r in found.collect()} == {(i, i, 30, round(83 / 109, 6)) for i in range(60)}
 
 
+def leaks_by_hand(docs, items):
+    """The similarity of every item and document from ``SIMILARITY`` on, comparing every window where n-grams stand in place."""
+    runs = {key: [tuple(words[i : i + 5]) for i in range(len(words) - 4)] for key, words in [*docs.items(), *items.items()]}
+    having = Counter(run for item in items for run in set(runs[item]))
+
+    def weight(some):
+        return sum(math.log((1 + len(items)) / having[run]) if run in having else math.log(1 + len(items)) for run in some)
+
+    found = {}
+    for item, words in items.items():
+        places = [(run, i) for i, run in enumerate(runs[item])]
+        for doc in docs:
+            at = defaultdict(list)
+            for i, run in enumerate(runs[doc]):
+                at[run].append(i)
+            starts = Counter(i - j for run, j in places for i in at.get(run, ()))
+            for start in (s for s, n in starts.items() if n >= min(3, len(places))):
+                own = set(runs[doc][max(start, 0) : start + len(places)])
+                common = weight(own & set(runs[item]))
+                similarity = common / (weight(own) + weight(set(runs[item])) - common)
+                if similarity >= 0.75:
+                    found[doc, item] = max(found.get((doc, item), 0), round(similarity, 9))
+    return found
+
+
+def test_edited_copies_equal_brute_force(spark):
+    # Made up for this test: items that share an opening, and copies of them with words changed, left out or put in.
+    pick = random.Random(12)
+    opening = made_up_text(77, 12).split()
+    items = {f"i{i}": [*opening[: 12 * (i % 2)], *made_up_text(5_000 + i, pick.randint(5, 90)).split()] for i in range(80)}
+    docs = {}
+    for i, words in enumerate(list(items.values()) * 4):
+        words = list(words)
+        for _ in range(pick.randint(0, 2)):
+            place = pick.randrange(len(words))
+            words[place : place + pick.randint(0, 4)] = made_up_text(pick.randrange(10**6), 9).split()[: pick.randint(0, 4)]
+        docs[f"d{i}"] = [*made_up_text(6_000 + i, 20).split()[: pick.choice([0, 20])], *words, *opening]
+    expected = leaks_by_hand(docs, items)
+    assert 100 < len(expected) < 320
+    rows = [spark.createDataFrame([(k, " ".join(w)) for k, w in table.items()], f"{name} string, text string") for table, name in ((docs, "doc_id"), (items, "item_id"))]
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in find_leaks(*rows).collect()} == expected
+
+
+def test_items_with_one_opening_are_not_paired_with_every_document(spark):
+    opening = made_up_text(78, 12)
+    items = spark.createDataFrame([(i, f"{opening} {made_up_text(7_000 + i, 20)}") for i in range(300)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"{opening} {made_up_text(8_000 + i, 20)}") for i in range(300)], "doc_id long, text string")
+    prepared = items.select("item_id", text_words(F.col("text")).alias("words")).withColumn("item", F.col("item_id"))
+    # All pairs would be 90,000; a few documents go on after the opening as some item does.
+    assert windows_in_place(docs, weighted_ngrams(prepared)).count() < 100
+    assert 300 <= windows_in_place(items.withColumnRenamed("item_id", "doc_id"), weighted_ngrams(prepared)).count() < 400
+
+
 def test_all_texts_of_an_item_id_are_searched(spark):
     texts = [made_up_text(4_000 + i, 40) for i in range(3)]
     docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " " + texts[1]])), "doc_id long, text string")
