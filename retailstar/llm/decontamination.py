@@ -21,7 +21,7 @@ SIMILARITY = 0.75
 #: A window is laid where this many of an item's n-grams stand in place.
 SEEDS = 3
 #: Fingerprints that differ in up to ``RADIUS`` bits agree in at least one of ``RADIUS + 1`` blocks. At the lowest
-#: similarity that counts, about 11 bits differ on average and more than 23 in one of 30,000 windows.
+#: similarity that counts, about 11 bits differ on average and more than 23 in about one of 11,000 windows.
 BITS, RADIUS = 64, 23
 
 BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
