@@ -188,6 +188,16 @@ class Chunk:
         return self.texts[doc][self.segments.starts[i] : self.segments.ends[i]]
 
 
+def places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each value with its places, ascending. The work does not grow with the number of values."""
+    order = np.argsort(values, kind="stable")
+    ends = np.append(np.flatnonzero(np.diff(values[order])) + 1, len(order)).tolist()
+    start = 0
+    for end in ends if len(order) else []:
+        yield int(values[order[start]]), order[start:end]
+        start = end
+
+
 def ranges_of(names: np.ndarray, n: int) -> np.ndarray:
     return ((names >> np.uint64(33)) * np.uint64(n) >> np.uint64(31)).astype(np.int32)
 
@@ -220,9 +230,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, chunk_bytes: int = CHUNK_B
     def ask(table: pa.Table) -> pa.Table:
         chunk = Chunk(table, length)
         names = chunk.segments.names[chunk.first]
-        ranges = ranges_of(names, n)
         short = names.astype(np.uint32)  # the range has the upper bits
-        rows = [(r, chunk.number, short[m].tobytes(), chunk.hashes[m].tobytes()) for r in np.unique(ranges) for m in [ranges == r]]
+        rows = [(r, chunk.number, short[m].tobytes(), chunk.hashes[m].tobytes()) for r, m in places_by_value(ranges_of(names, n))]
         return table_of(ASKED, rows)
 
     def tell(table: pa.Table) -> pa.Table:
@@ -234,7 +243,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, chunk_bytes: int = CHUNK_B
         again = np.append(False, (segments[1:] == segments[:-1]) & (names[1:] == names[:-1]))
         name = np.cumsum(np.append(True, names[1:] != names[:-1])) - 1
         several = (np.bincount(name, weights=~again) > 1)[name] & ~again
-        rows = [(c, segments[again & m].tobytes(), segments[several & m].tobytes(), None, None) for c in np.unique(chunks) for m in [chunks == c]]
+        rows = [(c, segments[m[again[m]]].tobytes(), segments[m[several[m]]].tobytes(), None, None) for c, m in places_by_value(chunks)]
         return table_of(TOLD, rows)
 
     def send(table: pa.Table, told: pa.Table) -> pa.Table:
@@ -242,10 +251,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, chunk_bytes: int = CHUNK_B
             return table_of(SENT, [])
         chunk = Chunk(table, length)
         wanted = chunk.first[np.isin(chunk.hashes, numbers(told["wanted"]))]
-        ranges = ranges_of(chunk.segments.names[wanted], n)
         rows = []
-        for r in np.unique(ranges):
-            mine = wanted[ranges == r]
+        for r, places in places_by_value(ranges_of(chunk.segments.names[wanted], n)):
+            mine = wanted[places]
             texts = [chunk.text(i) for i in mine]
             columns = [chunk.owner[mine], chunk.segments.hashes[mine], np.array([len(t) for t in texts])]
             rows.append((r, chunk.number, *[c.tobytes() for c in columns], b"".join(texts)))
@@ -256,12 +264,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, chunk_bytes: int = CHUNK_B
         segments = numbers(table["segments"])
         chunks = np.repeat(table["chunk"].to_numpy(), [len(x.as_py()) // 8 for x in table["doc_ids"]])
         which, starts = windows_of(lengths, length)
-        covered = covered_windows(numbers(table["text"], np.uint8), lengths, starts, owners[which], length)
-        rows = []
-        for c in np.unique(chunks):
-            partly = (chunks == c)[which] & covered
-            offset = starts[partly] - (np.cumsum(lengths) - lengths)[which[partly]]
-            rows.append((c, None, None, segments[which[partly]].tobytes(), offset.tobytes()))
+        covered = np.flatnonzero(covered_windows(numbers(table["text"], np.uint8), lengths, starts, owners[which], length))
+        which, offsets = which[covered], starts[covered] - (np.cumsum(lengths) - lengths)[which[covered]]
+        rows = [(c, None, None, segments[which[m]].tobytes(), offsets[m].tobytes()) for c, m in places_by_value(chunks[which])]
         return table_of(TOLD, rows)
 
     def clean(table: pa.Table, told: pa.Table) -> pa.Table:
