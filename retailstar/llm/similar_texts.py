@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.llm.components import connected_components
@@ -79,9 +79,12 @@ def prefix_length(n: int, percent: int) -> int:
 
 
 def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """``BANDS`` keys of a set, each from the smallest values of ``BAND_ROWS`` ranges; like sets share some."""
-    starts = np.arange(BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2**64 // (BANDS * BAND_ROWS))
-    smallest = shingles[np.searchsorted(shingles, starts) % len(shingles)].reshape(BANDS, BAND_ROWS)
+    """``BANDS`` keys of a set, each from ``BAND_ROWS`` neighbouring values at a place of its own; like sets share some.
+
+    A short set has the same number of different values in a key as a long one, so sharing a phrase is not enough.
+    """
+    starts = np.searchsorted(shingles, np.arange(BANDS, dtype=np.uint64) * np.uint64(2**64 // BANDS))
+    smallest = shingles[(starts[:, None] + np.arange(BAND_ROWS)) % len(shingles)]
     return mixed((smallest * FACTORS[:BAND_ROWS]).sum(axis=1) + np.arange(BANDS, dtype=np.uint64))
 
 
@@ -129,25 +132,41 @@ def with_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("_root", column)).drop("_root")
 
 
+def shared_at_start(low: Column, high: Column, percent: int) -> Column:
+    """The least number of values that the beginnings of two linked sets share, if both have ``low`` to ``high`` values.
+
+    The intersection is at least ``percent / (100 + percent)`` of both sizes together. Of its values, those that are
+    not in both beginnings stand behind one of them, where ``prefix_length`` leaves fewer than ``percent`` of
+    ``high``, less ``EVIDENCE - 1``. Sets of equal size so need about a tenth of their values in common there.
+    """
+    least = F.least(F.ceil(low * percent / 100), F.lit(EVIDENCE))
+    intersection = (low + high) * percent / (100 + percent)
+    behind = high * percent / 100 - (EVIDENCE - 1)
+    return F.when(low * percent >= 100 * EVIDENCE, F.greatest(least, F.ceil(intersection - behind - 1e-6))).otherwise(least)
+
+
 def candidate_clusters(signed: DataFrame, percent: int) -> DataFrame:
     """``doc_id, n_shingles, key_a, key_b, cluster``: linked documents always get the same cluster.
 
     Band keys first bring near copies together, each linked to the smallest id with its key. Then
-    clusters that share enough n-grams at the start of the global order are merged. Only
-    clusters are paired, so a large group of copies is one row for each n-gram.
+    clusters are merged if they share enough n-grams at the start of the global order for a link
+    between sets of their sizes (see ``shared_at_start``). Only clusters are paired, so a large
+    group of copies is one row for each n-gram.
     """
     filled = signed.where("n_shingles > 0")
     keys = filled.select("doc_id", F.explode("bands").alias("band"))
     first = keys.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     near = connected_components(keys.join(first, "band").where("doc_id > first").select("doc_id", "first").distinct())
-    least = F.least(F.ceil(F.col("n_shingles") * percent / 100), F.lit(EVIDENCE)).alias("need")
     clustered = with_root(filled.withColumn("cluster", F.col("doc_id")), "cluster", near)
-    starts = clustered.select("cluster", least, F.explode("prefix").alias("shingle")).groupBy("shingle", "cluster").agg(F.min("need").alias("need"))
+    starts = clustered.select("cluster", "n_shingles", F.explode("prefix").alias("shingle")).groupBy("shingle", "cluster")
+    starts = starts.agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
     shared = starts.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1").drop("n").checkpoint()
-    other = shared.select("shingle", F.col("cluster").alias("other"), F.col("need").alias("other_need"))
-    pairs = shared.join(other, "shingle").where("cluster < other").groupBy("cluster", "other")
-    merged = pairs.agg((F.count("*") >= F.min(F.least("need", "other_need"))).alias("enough")).where("enough").select("cluster", "other")
-    return with_root(clustered.drop("prefix", "bands"), "cluster", connected_components(merged))
+    other = shared.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("cluster", "low", "high")])
+    like_sizes = (F.col("high") * 100 >= F.col("other_low") * percent) & (F.col("other_high") * 100 >= F.col("low") * percent)
+    pairs = shared.join(other, "shingle").where("cluster < other_cluster").where(like_sizes)
+    need = shared_at_start(F.least("low", "other_low"), F.greatest("high", "other_high"), percent)
+    merged = pairs.groupBy("cluster", "other_cluster").agg((F.count("*") >= F.min(need)).alias("enough")).where("enough")
+    return with_root(clustered.drop("prefix", "bands"), "cluster", connected_components(merged.select("cluster", "other_cluster")))
 
 
 def link_cells(cells: DataFrame, percent: int) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from retailstar.llm import similar_texts
-from retailstar.llm.repeats import remove_repeats
+from retailstar.llm.repeats import places_by_value, remove_repeats
 from retailstar.llm.set_trie import SetTrie, linked_groups
 from retailstar.llm.similar_texts import group_similar_texts, one_of_each_group
 
@@ -46,6 +46,12 @@ def test_repeats_at_shifted_and_periodic_places(spark, texts_of):
     assert got == cleaned_by_hand(rows, 50)
 
 
+def test_places_of_each_value_are_handed_out_once():
+    values = np.array([3, 1, 3, 2, 1, 3], np.int32)
+    assert [(v, at.tolist()) for v, at in places_by_value(values)] == [(1, [1, 4]), (2, [3]), (3, [0, 2, 5])]
+    assert list(places_by_value(values[:0])) == []
+
+
 def test_no_documents(no_docs):
     assert remove_repeats(no_docs).count() == 0
     assert group_similar_texts(no_docs).count() == 0
@@ -101,6 +107,37 @@ def test_unlike_sets_of_a_large_cluster_are_compared_in_small_cells(spark, monke
     assert max(sizes) <= 3 * 12
 
 
+def test_a_shared_phrase_does_not_put_texts_into_one_cluster(spark):
+    """Short texts, made up for the test, that all hold one phrase, and longer ones with a passage in common."""
+    pick = random.Random(11)
+
+    def words(n):
+        return [f"w{pick.randrange(10**9)}" for _ in range(n)]
+
+    phrase, passage = words(6), words(14)
+    rows = [(i, " ".join([*words(7), *phrase, *words(7)])) for i in range(60)]
+    rows += [(60 + i, " ".join([*words(90), *passage, *words(90)])) for i in range(60)]
+    signed = similar_texts.sign_texts(spark.createDataFrame(rows, "doc_id long, text string"), 5, 75)
+    assert similar_texts.candidate_clusters(signed, 75).select("cluster").distinct().count() == len(rows)
+
+
+def test_links_near_the_limit_are_found_for_all_sizes(spark):
+    """Pairs of made-up texts whose similarity lies around the limit, one of them longer, shorter or changed inside."""
+    pick = random.Random(12)
+    rows = []
+    for i in range(150):
+        n = pick.choice([6, 9, 15, 30, 60, 200])
+        base = [f"{i}-{j}" for j in range(n)]
+        cut, changed = pick.randint(0, n // 4), pick.randint(0, n // 12)
+        other = base[: n - cut]
+        for _ in range(changed):
+            other[pick.randrange(len(other))] = "x"
+        rows += [(2 * i, " ".join(base)), (2 * i + 1, " ".join(other))]
+    want = groups_by_hand(rows)
+    assert 40 < sum(i != c for i, (_, c) in want.items()) < 140
+    assert {r[0]: tuple(r[1:]) for r in group_similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == want
+
+
 def test_one_document_of_each_group_stays(odd_docs, texts_of):
     kept = one_of_each_group(odd_docs)
     assert kept.columns == odd_docs.columns
