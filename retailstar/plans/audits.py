@@ -164,11 +164,14 @@ DUPLICATE_FIELDS = [
 def duplicate_lines_report(raw: DataFrame, files: DataFrame) -> DataFrame:
     """Combinations of the ten CSV fields sent more than once, with copies, files and first landing.
 
-    Grouping treats NULL as equal to NULL. Lines are first combined per
+    Grouping treats NULL as equal to NULL. A count by hash first leaves out the lines that
+    were sent once, so only repeated ones are exchanged whole. These are combined per
     (fields, file) so the file table joins at most one row per file and combination.
     """
     fields = [src for src, _ in DUPLICATE_FIELDS]
-    per_file = raw.groupBy(*fields, "source_file").agg(F.count(F.lit(1)).alias("_n"))
+    hashed = raw.withColumn("_hash", F.xxhash64(*fields))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_hash")
+    per_file = hashed.join(again, "_hash", "left_semi").groupBy(*fields, "source_file").agg(F.count(F.lit(1)).alias("_n"))
     landed = per_file.join(files.select("source_file", "landed_at"), "source_file", "left")
     combos = landed.groupBy(*fields).agg(
         F.sum("_n").cast("bigint").alias("occurrences"),
