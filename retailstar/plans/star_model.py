@@ -238,16 +238,17 @@ def customer_months(star: SalesStar, until: Column | None = None) -> DataFrame:
     last sale date) and ``produtos_novos``, the product keys that the customer had
     never bought before that month. ``until`` leaves out later lines.
 
-    Lines combine per customer, product and month on the map side first. The
-    window that finds a product's first month sees the months of one customer and
-    product, so its partitions are bounded by the calendar.
+    Lines are exchanged once, by customer and product. That is enough to combine them
+    per month and to find a product's first month, in a window bounded by the calendar.
+    Lines without a customer need no product; they are dealt out by month and price.
     """
+    spread = F.concat_ws("|", F.trunc("data_venda" if star.has_clean_lines else "data_id", "month"), F.col("preco_unitario") % 8)
     if star.has_clean_lines:
         named = F.col("nome_completo").isNotNull()
         product = key_text(trim_spaces("produto"), trim_spaces("categoria"), trim_spaces("marca"))
         lines = star.clean.select(
             F.when(named, trim_spaces("nome_completo")).alias("cliente"),
-            F.when(named, product).alias("produto"),
+            F.when(named, product).otherwise(spread).alias("produto"),
             F.col("data_venda").alias("data_id"),
             "receita", "lucro", "quantidade",
             star_ops.line_margin(F.col("lucro"), F.col("receita")).alias("margem"),
@@ -255,18 +256,19 @@ def customer_months(star: SalesStar, until: Column | None = None) -> DataFrame:
     else:
         lines = star.fact.join(star.dim_calendar.select("sk_data", "data_id"), "sk_data").select(
             F.col("sk_cliente").alias("cliente"),
-            F.when(F.col("sk_cliente").isNotNull(), F.col("sk_produto")).alias("produto"),
+            F.when(F.col("sk_cliente").isNotNull(), F.col("sk_produto")).otherwise(spread).alias("produto"),
             "data_id", "receita", "lucro", "quantidade", F.col("margem_percentual").alias("margem"),
         )
     if until is not None:
         lines = lines.where(F.col("data_id") <= until)
+    lines = lines.repartition("cliente", "produto")
     per_product = lines.groupBy("cliente", "produto", F.trunc("data_id", "month").alias("inicio")).agg(
         *_day_sums(*[F.col(c) for c in ("receita", "lucro", "quantidade", "margem")]),
         F.min("data_id").alias("primeira"),
         F.max("data_id").alias("ultima"),
     )
     earlier = Window.partitionBy("cliente", "produto").orderBy("inicio")
-    first_month = F.col("produto").isNotNull() & (F.row_number().over(earlier) == 1)
+    first_month = F.col("cliente").isNotNull() & F.col("produto").isNotNull() & (F.row_number().over(earlier) == 1)
     return (
         per_product.withColumn("_novo", first_month.cast("bigint"))
         .groupBy("cliente", "inicio")

@@ -9,11 +9,12 @@ from decimal import Decimal
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from retailstar.plans import jobs, replay
+from retailstar.plans import audits, jobs, replay
 from retailstar.plans.baskets import count_pairs
-from retailstar.plans.star_model import SalesStar
-from retailstar.sources.erp import SALE_ROWS_SCHEMA
+from retailstar.plans.star_model import SalesStar, customer_months
+from retailstar.sources.erp import RAW_FIELDS, SALE_ROWS_SCHEMA
 from retailstar.sources.tables import TableStore
 from tests.edge_feed import EDGE_LINES, edge_rows
 from tests.test_known_answers import line, store_lines
@@ -54,6 +55,21 @@ def test_features_at_each_month_end(spark, folder):
     assert sorted(last.collect()) == sorted(jobs.customer_features(spark, folder).collect())
 
 
+def test_customer_months_exchange_the_lines_once(spark, folder, capsys):
+    """One exchange of lines by customer and product, one of the months that are left."""
+    customer_months(SalesStar.from_data_dir(spark, folder)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
+def test_lines_sent_once_are_left_out_before_whole_lines_are_grouped(spark, capsys):
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, "x"), ("a", 3, "y")], "source_file string, line_no int, produto string")
+    rows = rows.select("*", *[F.lit(None).cast("string").alias(c) for c in RAW_FIELDS if c != "produto"])
+    report = audits.duplicate_lines_report(rows, spark.createDataFrame([("a", datetime(2024, 1, 1))], "source_file string, landed_at timestamp"))
+    assert [(r.produto, r.occurrences, r.files) for r in report.collect()] == [("x", 2, 1)]
+    report.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+
+
 def test_cohorts_keep_their_size_and_skip_idle_months(spark, folder):
     rows = [tuple(r) for r in jobs.cohort_retention(spark, folder).collect()]
     assert rows == [
