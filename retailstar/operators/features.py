@@ -51,8 +51,13 @@ def _running_inputs(over=None) -> list[Column]:
     ]
 
 
-def _feature_columns(latest: Column) -> list[Column]:
-    """The feature table's columns except key and name, from :func:`_running_inputs`.
+def _recency(latest: Column) -> Column:
+    """Days from a customer's last purchase to ``latest``."""
+    return F.coalesce(F.datediff(latest, F.col("last_purchase_date")), F.lit(0)).alias("recency_days")
+
+
+def _feature_columns() -> list[Column]:
+    """The feature table's columns except key, name and recency, from :func:`_running_inputs`.
 
     Means of cents are rounded exactly to 6 places, as a decimal average of all
     lines gives them. Monthly regularity pools years by month of year, and comes
@@ -82,7 +87,6 @@ def _feature_columns(latest: Column) -> list[Column]:
             mean_rounded(F.col("_margem"), F.col("_margem_n"), places=6, precision=9), F.lit(0).cast("decimal(9,6)")
         ).alias("avg_margin"),
         F.coalesce(F.col("_lucro").cast(MONEY), zero_money).alias("total_profit"),
-        F.coalesce(F.datediff(latest, F.col("last_purchase_date")), F.lit(0)).alias("recency_days"),
         F.coalesce(lifetime, F.lit(0)).alias("customer_lifetime_days"),
         F.when(lifetime > 0, purchases / (lifetime / F.lit(30.0))).otherwise(purchases.cast("double")).alias("avg_monthly_purchases"),
         (products / purchases).cast("double").alias("category_diversity"),
@@ -103,7 +107,7 @@ def customer_features(months: DataFrame, latest: Column, customers: DataFrame |
     customers by key; else it names them by their full name.
     """
     totals = months.where(F.col("cliente").isNotNull()).groupBy("cliente").agg(*_running_inputs())
-    return _with_customer(totals.select("cliente", *_feature_columns(latest)), customers).select(*FEATURE_COLUMNS)
+    return _with_customer(totals.select("cliente", *_feature_columns(), _recency(latest)), customers).select(*FEATURE_COLUMNS)
 
 
 def _with_customer(rows: DataFrame, customers: DataFrame | None) -> DataFrame:
@@ -120,8 +124,9 @@ def feature_history(months: DataFrame, customers: DataFrame | None = None, horiz
     running sums change in the months it buys in; a month's state then stands for
     every snapshot until the customer's next purchase, whose date also gives
     ``label``: 1 if it comes within ``horizon_days`` of the snapshot, 0 if not, NULL
-    if the data ends too early to tell. Windows hold one customer's months, and
-    the table of snapshots has one row per calendar month.
+    if the data ends too early to tell. Features are worked out once for each state;
+    only recency and label differ between its snapshots. Windows hold one customer's
+    months, and the table of snapshots has one row per calendar month.
     """
     snapshots = months.groupBy("inicio").agg(F.max("ultima").alias("_latest")).select(
         F.col("inicio").alias("_mes"), F.last_day("inicio").alias("snapshot_date"), "_latest"
@@ -135,13 +140,12 @@ def feature_history(months: DataFrame, customers: DataFrame | None = None, horiz
         F.lead("primeira").over(following).alias("_next_purchase"),
     )
     until = F.coalesce(F.add_months("_next_month", -1), ends.select("mes").scalar())
-    standing = states.withColumn("_mes", F.explode(F.sequence("inicio", until, F.expr("INTERVAL 1 MONTH"))))
+    featured = _with_customer(states.select("cliente", "inicio", "_next_month", "_next_purchase", *_feature_columns()), customers)
+    standing = featured.withColumn("_mes", F.explode(F.sequence("inicio", until, F.expr("INTERVAL 1 MONTH"))))
     due = F.date_add("snapshot_date", horizon_days)
     label = F.when(due <= ends.select("data").scalar(), F.coalesce((F.col("_next_purchase") <= due).cast("int"), F.lit(0)))
-    rows = standing.join(F.broadcast(snapshots), "_mes").select(
-        "snapshot_date", "cliente", *_feature_columns(F.col("_latest")), label.alias("label")
-    )
-    return _with_customer(rows, customers).select("snapshot_date", *FEATURE_COLUMNS, "label")
+    rows = standing.join(F.broadcast(snapshots), "_mes").select("*", _recency(F.col("_latest")), label.alias("label"))
+    return rows.select("snapshot_date", *FEATURE_COLUMNS, "label")
 
 
 def _big(c: Column) -> Column:
