@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # A decimal number with a point as separator: optional sign, digits, optional
 # fraction. Decimal commas ('12,50'), thousands groups and exponents are not numbers.
-DECIMAL_TEXT = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *$"
+DECIMAL_TEXT = r"^ *[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+) *$"
 
 # A calendar date written year-month-day, surrounding spaces allowed.
 ISO_DATE_TEXT = r"^ *[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} *$"
@@ -73,17 +73,12 @@ def rounded_quotient(a: Column, b: Column, multiplier: int) -> Column:
 def rounded_quotient_long(a: Column, b: Column, multiplier: int) -> Column:
     """``a * multiplier / b`` rounded half away from zero, in exact 64-bit arithmetic.
 
-    For integral ``a`` and ``b`` with ``|a| * 2 * multiplier + |b|`` below 2**53,
-    so every intermediate is an exact integer and the one division is exact; a
-    line's cents qualify. NULL when ``b`` is 0 or either side is NULL.
+    For longs ``a`` and ``b`` with ``|a| * 2 * multiplier + |b|`` below 2**63; a
+    line's cents qualify. Half of ``b`` is added away from zero, then whole division
+    cuts the fraction off. NULL when ``b`` is 0 or either side is NULL.
     """
-    num = F.abs(a).cast("long")
-    den = F.abs(b).cast("long")
-    n = num * F.lit(2 * multiplier) + den
-    d = den * F.lit(2)
-    q = ((n - n % d) / d).cast("long")
-    negative = (a < 0) != (b < 0)
-    return F.when(b != 0, F.when(negative, -q).otherwise(q))
+    half = F.when((a < 0) == (b < 0), b).otherwise(-b)
+    return F.when(b != 0, F.call_function("div", a * F.lit(2 * multiplier) + half, b * F.lit(2)))
 
 
 def percent(num: Column, den: Column, places: int = 2, precision: int = 27, scale: int = 2) -> Column:

@@ -95,7 +95,7 @@ def line_margin(lucro: Column, receita: Column) -> Column:
     """
     # Cents of a decimal(10,2) are below 10**10, so the rounding stays in exact longs.
     hundredths = rounded_quotient_long((lucro * F.lit(100)).cast("long"), (receita * F.lit(100)).cast("long"), 10000)
-    fitted = F.when(F.abs(hundredths) <= F.lit(99999), (hundredths * F.lit(0.01).cast("decimal(3,2)")).cast("decimal(5,2)"))
+    fitted = (hundredths * F.lit(0.01).cast("decimal(3,2)")).try_cast("decimal(5,2)")
     return F.when(receita > 0, fitted).otherwise(F.lit(0).cast("decimal(5,2)"))
 
 

@@ -98,3 +98,9 @@ def test_mean_rounded_to_six_places(spark):
     got = [r[0] for r in df.select(mean_rounded(F.col("s"), F.col("n"), places=6, precision=14)).collect()]
     want = [(Decimal("10.00") / 3).quantize(Decimal("0.000001"), ROUND_HALF_UP), Decimal("-0.001429"), None]
     assert got == want
+
+
+def test_long_quotient_is_exact_beyond_doubles(spark):
+    df = spark.createDataFrame([(300_000_000_000_001, 1), (-300_000_000_000_001, 1)], "a long, b long")
+    got = [r[0] for r in df.select(rounded_quotient_long(F.col("a"), F.col("b"), 10000)).collect()]
+    assert got == [3_000_000_000_000_010_000, -3_000_000_000_000_010_000]
