@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from retailstar.operators.clean import TYPED_COLUMNS, clean_sales, standardize
+from retailstar.sources import erp
 from retailstar.streaming import aggregates, ingest
 from tests.edge_feed import HEADER, edge_csv, edge_rows
 
@@ -38,6 +39,13 @@ def test_header_binding_by_name(spark, scratch):
         assert part.exceptAll(want).count() == 0 and want.exceptAll(part).count() == 0
 
 
+def test_headers_are_found_without_sorting_lines(spark, scratch):
+    _drop(f"{scratch}/drop", "a.csv", edge_csv())
+    lines = erp.with_line_lineage(erp.csv_line_reader(spark).csv(f"{scratch}/drop"))
+    plan = erp.bind_by_header(lines, broadcast_headers=True)._jdf.queryExecution().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_triggered_runs_take_each_file_once(spark, scratch):
     folder, raw, ckpt = f"{scratch}/drop", f"{scratch}/raw", f"{scratch}/ckpt"
     _drop(folder, "a.csv", edge_csv())
