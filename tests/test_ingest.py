@@ -46,6 +46,22 @@ def test_headers_are_found_without_sorting_lines(spark, scratch):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_files_of_a_batch_are_not_looked_up_one_by_one(spark, scratch, monkeypatch):
+    cores, runs, start = spark.sparkContext.defaultParallelism, [], ingest.start_ingest
+    monkeypatch.setattr(ingest, "start_ingest", lambda *a, **kw: runs.append(start(*a, **kw)) or runs[-1])
+    before = spark.conf.get(ingest.LISTING_TASKS)
+    n_files = max(40, 3 * cores)
+    for i in range(n_files):
+        _drop(f"{scratch}/drop", f"{i}.csv", edge_csv())
+    ingest.run_ingest(spark, f"{scratch}/drop", f"{scratch}/raw", f"{scratch}/ckpt")
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(runs[0].runId))]
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert tasks and max(tasks) < n_files
+    assert spark.conf.get(ingest.LISTING_TASKS) == before
+    assert ingest.read_raw(spark, f"{scratch}/raw").count() == 15 * n_files
+
+
 def test_triggered_runs_take_each_file_once(spark, scratch):
     folder, raw, ckpt = f"{scratch}/drop", f"{scratch}/raw", f"{scratch}/ckpt"
     _drop(folder, "a.csv", edge_csv())
