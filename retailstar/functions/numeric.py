@@ -43,6 +43,11 @@ def to_cents(c: Column | str, precision: int = 10) -> Column:
     return _col(c).try_cast(f"decimal({precision},2)")
 
 
+def from_cents(c: Column) -> Column:
+    """The amount of a whole number of cents, as decimal(30,2)."""
+    return (c.cast("decimal(28,0)") * F.lit(Decimal("0.01"))).cast("decimal(30,2)")
+
+
 def _unscaled(c: Column, scale: int) -> Column:
     """The integer ``c * 10**scale`` as decimal(38,0); exact for a value of that scale."""
     return (c * F.lit(10**scale)).cast("decimal(38,0)")

@@ -99,6 +99,12 @@ def line_margin(lucro: Column, receita: Column) -> Column:
     return F.when(receita > 0, fitted).otherwise(F.lit(0).cast("decimal(5,2)"))
 
 
+def margin_of_cents(lucro: Column, receita: Column) -> Column:
+    """:func:`line_margin` in hundredths, from profit and revenue in whole cents."""
+    hundredths = rounded_quotient_long(lucro, receita, 10000)
+    return F.when(receita > 0, F.when(F.abs(hundredths) < 100000, hundredths)).otherwise(F.lit(0))
+
+
 def fact_sales(clean: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Sales fact: one row per clean line, with keys, measures, margin and month.
 

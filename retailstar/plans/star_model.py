@@ -19,8 +19,9 @@ from retailstar.operators import clean as clean_ops
 from retailstar.operators import star as star_ops
 from retailstar.functions.calendar import month_name_pt
 from retailstar.functions.keys import key_text, surrogate_key
+from retailstar.functions.numeric import from_cents
 from retailstar.functions.text import trim_spaces
-from retailstar.operators.metrics import MONTH_SUMS, merge_totals, partial_totals, rollup_lines, totals_through
+from retailstar.operators.metrics import merge_totals, partial_totals, rollup_lines, totals_through
 from retailstar.sources import erp
 
 LINEAGE = ("source_file", "line_no")
@@ -238,11 +239,14 @@ def customer_months(star: SalesStar, until: Column | None = None) -> DataFrame:
     last sale date) and ``produtos_novos``, the product keys that the customer had
     never bought before that month. ``until`` leaves out later lines.
 
-    Lines are exchanged once, by customer and product. That is enough to combine them
-    per month and to find a product's first month, in a window bounded by the calendar.
-    Lines without a customer need no product; they are dealt out by month and price.
+    Lines are exchanged once, by customer and product, and sorted by date there, which
+    shows the first line of each product. Then they are combined per month. Money is
+    summed in whole cents, which takes less room and time than decimals; a sum can
+    hold 900 million lines of the largest revenue. Lines without a customer need no
+    product; they are dealt out by month and price.
     """
     spread = F.concat_ws("|", F.trunc("data_venda" if star.has_clean_lines else "data_id", "month"), F.col("preco_unitario") % 8)
+    measures = [*[(F.col(c) * F.lit(100)).cast("bigint").alias(c) for c in ("receita", "lucro")], F.col("quantidade")]
     if star.has_clean_lines:
         named = F.col("nome_completo").isNotNull()
         product = key_text(trim_spaces("produto"), trim_spaces("categoria"), trim_spaces("marca"))
@@ -250,35 +254,31 @@ def customer_months(star: SalesStar, until: Column | None = None) -> DataFrame:
             F.when(named, trim_spaces("nome_completo")).alias("cliente"),
             F.when(named, product).otherwise(spread).alias("produto"),
             F.col("data_venda").alias("data_id"),
-            "receita", "lucro", "quantidade",
-            star_ops.line_margin(F.col("lucro"), F.col("receita")).alias("margem"),
+            *measures,
         )
     else:
         lines = star.fact.join(star.dim_calendar.select("sk_data", "data_id"), "sk_data").select(
             F.col("sk_cliente").alias("cliente"),
             F.when(F.col("sk_cliente").isNotNull(), F.col("sk_produto")).otherwise(spread).alias("produto"),
-            "data_id", "receita", "lucro", "quantidade", F.col("margem_percentual").alias("margem"),
+            "data_id",
+            *measures,
         )
     if until is not None:
         lines = lines.where(F.col("data_id") <= until)
-    lines = lines.repartition("cliente", "produto")
-    per_product = lines.groupBy("cliente", "produto", F.trunc("data_id", "month").alias("inicio")).agg(
-        *_day_sums(*[F.col(c) for c in ("receita", "lucro", "quantidade", "margem")]),
-        F.min("data_id").alias("primeira"),
-        F.max("data_id").alias("ultima"),
-    )
-    earlier = Window.partitionBy("cliente", "produto").orderBy("inicio")
-    first_month = F.col("cliente").isNotNull() & F.col("produto").isNotNull() & (F.row_number().over(earlier) == 1)
-    return (
-        per_product.withColumn("_novo", first_month.cast("bigint"))
-        .groupBy("cliente", "inicio")
+    earlier = Window.partitionBy("cliente", "produto").orderBy("data_id")
+    first_line = F.col("cliente").isNotNull() & F.col("produto").isNotNull() & (F.row_number().over(earlier) == 1)
+    months = (
+        lines.repartition("cliente", "produto")
+        .select("*", star_ops.margin_of_cents(F.col("lucro"), F.col("receita")).alias("margem"), first_line.cast("bigint").alias("_novo"))
+        .groupBy("cliente", F.trunc("data_id", "month").alias("inicio"))
         .agg(
-            *[F.sum(c).alias(c) for c in MONTH_SUMS],
-            F.min("primeira").alias("primeira"),
-            F.max("ultima").alias("ultima"),
+            *_day_sums(*[F.col(c) for c in ("receita", "lucro", "quantidade", "margem")]),
+            F.min("data_id").alias("primeira"),
+            F.max("data_id").alias("ultima"),
             F.sum("_novo").alias("produtos_novos"),
         )
     )
+    return months.withColumns({c: from_cents(F.col(c)) for c in ("receita", "lucro", "margem")})
 
 
 def latest_sale_date(star: SalesStar) -> Column:

@@ -11,6 +11,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from retailstar.functions.numeric import from_cents
+from retailstar.operators.star import line_margin, margin_of_cents
 from retailstar.plans import audits, jobs, replay
 from retailstar.plans.baskets import count_pairs
 from retailstar.plans.star_model import SalesStar, customer_months
@@ -61,6 +63,21 @@ def test_customer_months_exchange_the_lines_once(spark, folder, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
 
 
+def test_customer_months_combine_the_lines_once(spark, folder, capsys):
+    """Lines are not grouped by product before they are grouped by month; each grouping is two steps of the plan."""
+    customer_months(SalesStar.from_data_dir(spark, folder)).explain()
+    assert capsys.readouterr().out.count("HashAggregate") == 2
+
+
+def test_margins_of_cents_are_those_of_lines(spark):
+    """Half-way values, a loss, no revenue, a missing profit and margins just within and beyond the type."""
+    amounts = [("3.00", "8.00"), ("-1.00", "8.00"), ("0.01", "16.00"), ("5.00", "0.00"), (None, "4.00"), ("2.00", None), ("-999.99", "100.00"), ("-1000.00", "100.00")]
+    df = spark.createDataFrame(amounts, "l string, r string").select(*[F.col(c).cast("decimal(10,2)").alias(c) for c in "lr"])
+    cents = [(F.col(c) * 100).cast("bigint") for c in "lr"]
+    rows = df.select(line_margin(F.col("l"), F.col("r")).alias("want"), from_cents(margin_of_cents(*cents)).alias("got")).collect()
+    assert [r.got for r in rows] == [r.want for r in rows]
+
+
 def test_lines_sent_once_are_left_out_before_whole_lines_are_grouped(spark, capsys):
     rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, "x"), ("a", 3, "y")], "source_file string, line_no int, produto string")
     rows = rows.select("*", *[F.lit(None).cast("string").alias(c) for c in RAW_FIELDS if c != "produto"])
